@@ -62,22 +62,23 @@ def na_to_null(c: Column | str) -> Column:
 def parse_feed_date(c: Column | str, formats: Sequence[str] = FEED_DATE_FORMATS) -> Column:
     """The field as a date under the first format that fits, else null."""
     c = na_to_null(c)
-    return F.coalesce(*[F.try_to_date(c, F.lit(fmt)) for fmt in formats])
+    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
 
 
 def file_date(feed_file: Column | str) -> Column:
     """The `yyyy-MM-dd` date that starts a weekly feed file name."""
-    return F.try_to_date(F.substring(col(feed_file), 1, 10), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.substring(col(feed_file), 1, 10), "yyyy-MM-dd")
 
 
 def parse_double(c: Column | str) -> Column:
-    """The field as a double; null when missing or not a number."""
-    return na_to_null(c).try_cast("double")
+    """The field as a double; null when missing or not a number (NaN included)."""
+    return F.nanvl(na_to_null(c).try_cast("double"), F.lit(None).cast("double"))
 
 
 def is_bad_number(c: Column | str) -> Column:
     """True where the field is present but not a number."""
-    return ~is_missing(c) & col(c).try_cast("double").isNull()
+    value = col(c).try_cast("double")
+    return ~is_missing(c) & (value.isNull() | F.isnan(value))
 
 
 def parse_int(c: Column | str) -> Column:

@@ -128,35 +128,61 @@ def icu_beds_by_rating_long(window: DataFrame, quality: DataFrame) -> DataFrame:
     )
 
 
-def _reported_beds(enriched: DataFrame) -> DataFrame:
+def _reported_beds(window: DataFrame) -> DataFrame:
     beds = nan_to_null(ADULT_BEDS)
-    return enriched.where(beds.isNotNull() & (beds != 0))
+    return window.where(beds.isNotNull() & (beds != 0))
 
 
-def state_bed_summary(enriched: DataFrame) -> DataFrame:
-    """Adult and COVID beds per state (null a group) over rows that report beds."""
-    return (
-        _reported_beds(enriched)
+def _hospital_attribute(hospital: DataFrame, name: str) -> DataFrame:
+    return hospital.select("hospital_pk", name)
+
+
+def state_bed_summary(window: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Adult and COVID beds per state (null a group) over rows that report beds.
+
+    Rows are first reduced to sums and counts per hospital, so the join with
+    the hospital table sees one row per hospital however many rows it sent;
+    the state totals and means then follow exactly from those partial sums.
+    """
+    per_hospital = (
+        _reported_beds(window)
+        .groupBy("hospital_pk")
+        .agg(
+            F.sum(nan_to_null(ADULT_BEDS)).alias("s_beds"),
+            count_values(ADULT_BEDS).alias("n_beds"),
+            F.sum(nan_to_null(COVID_BEDS)).alias("s_covid"),
+            count_values(COVID_BEDS).alias("n_covid"),
+        )
+    )
+    sums = (
+        per_hospital.join(_hospital_attribute(hospital, "state"), "hospital_pk")
         .groupBy("state")
         .agg(
-            sum0(ADULT_BEDS).alias("total_beds"),
-            mean(ADULT_BEDS).alias("avg_beds"),
-            sum0(COVID_BEDS).alias("total_covid_cases"),
-            mean(COVID_BEDS).alias("avg_covid_cases"),
+            F.sum("s_beds").alias("s_beds"),
+            F.sum("n_beds").alias("n_beds"),
+            F.sum("s_covid").alias("s_covid"),
+            F.sum("n_covid").alias("n_covid"),
         )
     )
+    return sums.select(
+        "state",
+        F.coalesce(F.col("s_beds"), F.lit(0.0)).alias("total_beds"),
+        F.when(F.col("n_beds") > 0, F.col("s_beds") / F.col("n_beds")).alias("avg_beds"),
+        F.coalesce(F.col("s_covid"), F.lit(0.0)).alias("total_covid_cases"),
+        F.when(F.col("n_covid") > 0, F.col("s_covid") / F.col("n_covid")).alias("avg_covid_cases"),
+    )
 
 
 def _share_order(percent_col: str = "percent_beds_used_for_covid"):
     return [F.col(percent_col).desc_nulls_last(), F.col("state").asc_nulls_last()]
 
 
-def covid_share_by_state(enriched: DataFrame) -> DataFrame:
+def covid_share_by_state(window: DataFrame, hospital: DataFrame) -> DataFrame:
     """States ranked by the share of adult beds in COVID use (a ratio of sums).
 
     The ranking window runs over the per-state aggregate, one row per state.
     """
-    shares = state_bed_summary(enriched).select(
+    shares = state_bed_summary(window, hospital).select(
         "state",
         "total_beds",
         "total_covid_cases",
@@ -171,10 +197,25 @@ def covid_share_by_state(enriched: DataFrame) -> DataFrame:
     )
 
 
-def utilization_by_type(enriched: DataFrame) -> DataFrame:
-    """Unweighted mean of row utilization per week and hospital type."""
-    return enriched.groupBy("collection_week", "hospital_type").agg(
-        F.avg(utilization(OCCUPIED_BEDS, ADULT_BEDS)).alias("hospital_utilization")
+def utilization_by_type(window: DataFrame, hospital: DataFrame) -> DataFrame:
+    """Unweighted mean of row utilization per week and hospital type.
+
+    A (week, type) group whose rows have no valid utilization stays, as null.
+    Rows are reduced to a sum and count per hospital and week before the join.
+    """
+    util = utilization(OCCUPIED_BEDS, ADULT_BEDS)
+    per_hospital_week = window.groupBy("hospital_pk", "collection_week").agg(
+        F.sum(util).alias("s_util"), F.count(util).alias("n_util")
+    )
+    sums = (
+        per_hospital_week.join(_hospital_attribute(hospital, "hospital_type"), "hospital_pk")
+        .groupBy("collection_week", "hospital_type")
+        .agg(F.sum("s_util").alias("s_util"), F.sum("n_util").alias("n_util"))
+    )
+    return sums.select(
+        "collection_week",
+        "hospital_type",
+        F.when(F.col("n_util") > 0, F.col("s_util") / F.col("n_util")).alias("hospital_utilization"),
     )
 
 

@@ -81,17 +81,20 @@ def weekly_hospital_enriched(
 
 def state_bed_summary(spark: SparkSession, tables_dir: str, end_date: dt.date | str = DEFAULT_END_DATE) -> DataFrame:
     """Adult and COVID beds per state over rows that report beds."""
-    return ops.state_bed_summary(_enriched(spark, tables_dir, end_date))
+    tables = TableSet(spark, tables_dir)
+    return ops.state_bed_summary(ops.report_window(tables.weekly, end_date), tables.hospital)
 
 
 def covid_share_by_state(spark: SparkSession, tables_dir: str, end_date: dt.date | str = DEFAULT_END_DATE) -> DataFrame:
     """States ranked by the share of adult beds used for COVID patients."""
-    return ops.covid_share_by_state(_enriched(spark, tables_dir, end_date))
+    tables = TableSet(spark, tables_dir)
+    return ops.covid_share_by_state(ops.report_window(tables.weekly, end_date), tables.hospital)
 
 
 def utilization_by_type(spark: SparkSession, tables_dir: str, end_date: dt.date | str = DEFAULT_END_DATE) -> DataFrame:
     """Mean bed utilization per week and hospital type."""
-    return ops.utilization_by_type(_enriched(spark, tables_dir, end_date))
+    tables = TableSet(spark, tables_dir)
+    return ops.utilization_by_type(ops.report_window(tables.weekly, end_date), tables.hospital)
 
 
 def covid_row_change(spark: SparkSession, tables_dir: str, end_date: dt.date | str = DEFAULT_END_DATE) -> DataFrame:
