@@ -24,6 +24,7 @@ from wardline.functions.parse import (
     parse_feed_date,
     parse_int,
     rating_code,
+    snapshot_day,
     stored_rating,
     yes_flag,
 )
@@ -48,6 +49,7 @@ __all__ = [
     "percent",
     "rating_code",
     "round_half_even",
+    "snapshot_day",
     "stored_rating",
     "sum0",
     "utilization",

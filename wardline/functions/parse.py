@@ -70,6 +70,11 @@ def file_date(feed_file: Column | str) -> Column:
     return F.try_to_date(F.substring(col(feed_file), 1, 10), "yyyy-MM-dd")
 
 
+def snapshot_day(c: Column | str) -> Column:
+    """A `yyyy-MM-dd` snapshot date as a date; null if it is not one."""
+    return F.try_to_date(col(c), "yyyy-MM-dd")
+
+
 def parse_double(c: Column | str) -> Column:
     """The field as a double; null when missing or not a number (NaN included)."""
     return F.nanvl(na_to_null(c).try_cast("double"), F.lit(None).cast("double"))

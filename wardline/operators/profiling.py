@@ -18,6 +18,7 @@ from wardline.functions.parse import (
     is_valid_rating,
     na_to_null,
     parse_feed_date,
+    snapshot_day,
 )
 from wardline.schemas import MEASURES
 
@@ -126,7 +127,7 @@ def quality_file_summary(quality_feed: DataFrame, hospital: DataFrame) -> DataFr
     pk = na_to_null("facility_id")
     rating = F.col("hospital_overall_rating")
     lines = quality_feed.select(
-        "feed_file", F.to_date("snapshot_date").alias("snapshot_date"), pk.alias("pk"),
+        "feed_file", snapshot_day("snapshot_date").alias("snapshot_date"), pk.alias("pk"),
         (rating == F.lit(NOT_AVAILABLE)).alias("not_available"),
         (~is_valid_rating(rating)).alias("bad_rating"),
         is_bad_int("zip_code").alias("bad_zip"),
