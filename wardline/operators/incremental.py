@@ -284,7 +284,9 @@ def new_weekly_rows(weekly_feed: DataFrame, weekly: DataFrame) -> DataFrame:
     ).where(F.col("hospital_pk").isNotNull() & F.col("collection_week").isNotNull())
     batch_weeks = lines.select("collection_week").distinct()
     stored = weekly.join(F.broadcast(batch_weeks), "collection_week", "left_semi").select("hospital_pk", "collection_week")
-    return lines.join(stored, ["hospital_pk", "collection_week"], "left_anti")
+    return lines.join(stored, ["hospital_pk", "collection_week"], "left_anti").select(
+        "feed_file", "line_no", "hospital_pk", "collection_week"
+    )
 
 
 def new_geo_rows(weekly_feed: DataFrame, geo: DataFrame) -> DataFrame:
