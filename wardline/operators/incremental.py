@@ -17,15 +17,15 @@ Geo, hospital and quality rows only count a key's first line per file
 and equi-joins on the key, so it partitions by key; per-key and per-file
 reductions happen before any join, so a hot key costs one row per file.
 
-A file's place in the order is `load_order`: the feed date (from the weekly
-file name, or the snapshot date), then the file name.
+A file's place in the order is `load_order`, a number given by the feed date
+(from the weekly file name, or the snapshot date), then the file name.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.parse import (
@@ -62,17 +62,35 @@ def require_columns(feed: DataFrame, required: Sequence[str]) -> None:
         raise ValueError(f"feed lacks required columns: {missing}")
 
 
-def weekly_load_order() -> Column:
-    return F.struct(file_date("feed_file").alias("feed_date"), F.col("feed_file").alias("feed_file"))
+def file_load_order(feed: DataFrame, feed_date: Column) -> DataFrame:
+    """Each feed file's place in the load order: by feed date, then by name.
+
+    One row per file, numbered by a window over that small list; it is joined
+    back to the lines by broadcast, so every later comparison of "earlier file"
+    is an integer comparison that hash aggregation can handle.
+    """
+    files = feed.groupBy("feed_file").agg(F.min(feed_date).alias("feed_date"))
+    order = Window.orderBy(F.col("feed_date").asc_nulls_last(), F.col("feed_file"))
+    return files.select("feed_file", F.row_number().over(order).alias("load_order"))
+
+
+def with_weekly_load_order(weekly_feed: DataFrame) -> DataFrame:
+    return weekly_feed.join(F.broadcast(file_load_order(weekly_feed, file_date("feed_file"))), "feed_file")
 
 
-def quality_load_order() -> Column:
-    return F.struct(snapshot_day("snapshot_date").alias("feed_date"), F.col("feed_file").alias("feed_file"))
+def with_quality_load_order(quality_feed: DataFrame) -> DataFrame:
+    return quality_feed.join(F.broadcast(file_load_order(quality_feed, snapshot_day("snapshot_date"))), "feed_file")
 
 
-def raw_struct(feed: DataFrame) -> Column:
-    """All fields of a feed line as text, for quarantine."""
-    return F.struct(*[F.col(c).cast("string").alias(c) for c in feed.columns])
+def raw_lines(feed: DataFrame, classified: DataFrame) -> DataFrame:
+    """The raw feed lines of classified rows, every field as text, with the row's reason.
+
+    Lines are found again by (feed_file, line_no), so classification does not
+    have to carry the raw text of every line.
+    """
+    keys = classified.select("feed_file", "line_no", "reason")
+    text = feed.select(*[F.col(c).cast("string").alias(c) for c in feed.columns])
+    return text.join(keys, ["feed_file", "line_no"]).select(*feed.columns, "reason")
 
 
 def _status(stored: Column, inserted_by: Column, order: Column, reject_reason: Column) -> tuple[Column, Column]:
@@ -124,24 +142,30 @@ def _keyless(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 # -- weekly feed -> weekly and geo -------------------------------------------------
 
 
-def classify_weekly_lines(weekly_feed: DataFrame, stored_weekly: DataFrame) -> DataFrame:
-    """Every weekly feed line with its load status for the weekly table.
-
-    Stored keys are read only for the weeks the batch carries: the semi-join
-    with the batch's distinct weeks (one row per date, broadcast) lets Spark
-    prune the stored table's week partitions at run time.
-    """
+def weekly_lines(weekly_feed: DataFrame) -> DataFrame:
+    """Weekly feed lines parsed once for both target tables, with their file's load order."""
     require_columns(weekly_feed, WEEKLY_FEED_REQUIRED)
-    lines = weekly_feed.select(
+    return with_weekly_load_order(weekly_feed).select(
         "feed_file",
         "line_no",
-        weekly_load_order().alias("load_order"),
+        "load_order",
         na_to_null("hospital_pk").alias("hospital_pk"),
         parse_feed_date("collection_week").alias("collection_week"),
         *[non_negative(parse_double(m)).alias(m) for m in MEASURES],
         any_of([is_bad_number(m) for m in MEASURES]).alias("bad_measure"),
-        raw_struct(weekly_feed).alias("raw"),
+        parse_double("fips_code").alias("fips_code"),
+        na_to_null("geocoded_hospital_address").alias("geocode"),
+        is_bad_number("fips_code").alias("bad_fips"),
     )
+
+
+def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame) -> DataFrame:
+    """Every parsed weekly line (`weekly_lines`) with its load status for the weekly table.
+
+    Stored keys are read only for the weeks the batch carries: the semi-join
+    with the batch's distinct weeks (one row per date, broadcast) lets Spark
+    prune the stored table's week partitions at run time.
+    """
     keys = ["hospital_pk", "collection_week"]
     keyed = lines.where(F.col("hospital_pk").isNotNull() & F.col("collection_week").isNotNull())
     batch_weeks = keyed.select("collection_week").distinct()
@@ -162,53 +186,42 @@ def classify_weekly_lines(weekly_feed: DataFrame, stored_weekly: DataFrame) -> D
         *MEASURES,
         F.when(key_reason.isNotNull(), F.lit(REJECTED)).otherwise(status).alias("status"),
         F.coalesce(key_reason, reason).alias("reason"),
-        "raw",
     )
 
 
-def classify_geo_lines(weekly_feed: DataFrame, stored_geo: DataFrame) -> DataFrame:
-    """Weekly feed lines that count for the geo table, with their load status.
+def classify_geo_lines(lines: DataFrame, stored_geo: DataFrame) -> DataFrame:
+    """Parsed weekly lines (`weekly_lines`) that count for the geo table, with their load status.
 
     Lines without a key are rejected; of the rest, only a hospital's first line
     in each file counts (its later lines are neither counted nor stored).
     """
-    require_columns(weekly_feed, WEEKLY_FEED_REQUIRED)
     keys = ["hospital_pk"]
-    lines = weekly_feed.select(
-        "feed_file",
-        "line_no",
-        weekly_load_order().alias("load_order"),
-        na_to_null("hospital_pk").alias("hospital_pk"),
-        parse_double("fips_code").alias("fips_code"),
-        na_to_null("geocoded_hospital_address").alias("geocode"),
-        is_bad_number("fips_code").alias("bad_fips"),
-        raw_struct(weekly_feed).alias("raw"),
-    )
+    lines = lines.select("feed_file", "line_no", "load_order", "hospital_pk", "fips_code", "geocode", "bad_fips")
     firsts = _classify_first_lines(
         lines.where(F.col("hospital_pk").isNotNull()),
         keys,
         F.when(F.col("bad_fips"), F.lit(BAD_FIPS)),
         stored_geo.select(*keys),
     ).withColumn("n_lines", F.lit(1).cast("bigint"))
-    columns = ["feed_file", "line_no", "hospital_pk", "fips_code", "geocode", "status", "reason", "n_lines", "raw"]
+    columns = ["feed_file", "line_no", "hospital_pk", "fips_code", "geocode", "status", "reason", "n_lines"]
     return firsts.select(*columns).unionByName(_keyless(lines, keys).select(*columns))
 
 
 # -- quality feed -> hospital and quality -----------------------------------------
 
 
-def _quality_lines(quality_feed: DataFrame) -> DataFrame:
+def quality_lines(quality_feed: DataFrame) -> DataFrame:
+    """Snapshot lines parsed once for both target tables, with their file's load order."""
     require_columns(quality_feed, QUALITY_FEED_REQUIRED)
-    return quality_feed.select(
+    return with_quality_load_order(quality_feed).select(
         "feed_file",
         "line_no",
-        quality_load_order().alias("load_order"),
+        "load_order",
         snapshot_day("snapshot_date").alias("date"),
         *hospital_columns(),
         stored_rating("hospital_overall_rating").alias("rating"),
         is_bad_int("zip_code").alias("bad_zip"),
         (~is_valid_rating("hospital_overall_rating")).alias("bad_rating"),
-        raw_struct(quality_feed).alias("raw"),
     )
 
 
@@ -218,13 +231,12 @@ _HOSPITAL_FIELDS = (
 )
 
 
-def classify_hospital_lines(quality_feed: DataFrame, stored_hospital: DataFrame) -> DataFrame:
-    """Snapshot lines with their load status for the hospital table.
+def classify_hospital_lines(lines: DataFrame, stored_hospital: DataFrame) -> DataFrame:
+    """Parsed snapshot lines (`quality_lines`) with their load status for the hospital table.
 
     One row per keyless line and per facility's first line in a file; `n_lines`
     also counts the facility's later lines in that file, which are duplicates.
     """
-    lines = _quality_lines(quality_feed)
     keys = ["hospital_pk"]
     firsts = _classify_first_lines(
         lines.where(F.col("hospital_pk").isNotNull()),
@@ -233,14 +245,14 @@ def classify_hospital_lines(quality_feed: DataFrame, stored_hospital: DataFrame)
         stored_hospital.select(*keys),
     )
     columns = [
-        "feed_file", "line_no", "date", *_HOSPITAL_FIELDS, "status", "reason", "n_lines", "raw",
+        "feed_file", "line_no", "date", *_HOSPITAL_FIELDS, "status", "reason", "n_lines",
     ]
     return firsts.select(*columns).unionByName(_keyless(lines, keys).select(*columns))
 
 
-def classify_quality_lines(quality_feed: DataFrame, stored_quality: DataFrame) -> DataFrame:
-    """Snapshot lines with their load status for the quality table, keyed by facility and snapshot date."""
-    lines = _quality_lines(quality_feed)
+def classify_quality_lines(lines: DataFrame, stored_quality: DataFrame) -> DataFrame:
+    """Parsed snapshot lines (`quality_lines`) with their load status for the quality table, keyed by
+    facility and snapshot date."""
     keys = ["hospital_pk", "date"]
     firsts = _classify_first_lines(
         lines.where(F.col("hospital_pk").isNotNull()),
@@ -248,7 +260,7 @@ def classify_quality_lines(quality_feed: DataFrame, stored_quality: DataFrame) -
         F.when(F.col("bad_rating"), F.lit(BAD_RATING)),
         stored_quality.select(*keys),
     )
-    columns = ["feed_file", "line_no", "hospital_pk", "date", "rating", "status", "reason", "n_lines", "raw"]
+    columns = ["feed_file", "line_no", "hospital_pk", "date", "rating", "status", "reason", "n_lines"]
     return firsts.select(*columns).unionByName(_keyless(lines, ["hospital_pk"]).select(*columns))
 
 
