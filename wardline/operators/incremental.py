@@ -159,17 +159,31 @@ def weekly_lines(weekly_feed: DataFrame) -> DataFrame:
     )
 
 
-def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame) -> DataFrame:
+def batch_weeks(lines: DataFrame) -> list:
+    """The distinct readable weeks of a batch of parsed weekly lines.
+
+    One value per calendar date, so the list is bounded by the span of the
+    dates, not by the number of lines; it is small enough for the driver.
+    """
+    weeks = lines.where(F.col("collection_week").isNotNull()).select("collection_week").distinct()
+    return sorted(r.collection_week for r in weeks.collect())
+
+
+def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame, weeks: list | None = None) -> DataFrame:
     """Every parsed weekly line (`weekly_lines`) with its load status for the weekly table.
 
-    Stored keys are read only for the weeks the batch carries: the semi-join
-    with the batch's distinct weeks (one row per date, broadcast) lets Spark
-    prune the stored table's week partitions at run time.
+    Stored keys are read only for the weeks the batch carries. Given the
+    batch's `weeks` (see `batch_weeks`), the filter is a partition filter on a
+    store partitioned by week, so no other week's files are opened; without
+    it, a semi-join with the batch's distinct weeks limits the keys read.
     """
     keys = ["hospital_pk", "collection_week"]
     keyed = lines.where(F.col("hospital_pk").isNotNull() & F.col("collection_week").isNotNull())
-    batch_weeks = keyed.select("collection_week").distinct()
-    stored_keys = stored_weekly.join(F.broadcast(batch_weeks), "collection_week", "left_semi").select(*keys)
+    if weeks is not None:
+        stored_keys = stored_weekly.where(F.col("collection_week").isin(weeks)).select(*keys)
+    else:
+        distinct_weeks = keyed.select("collection_week").distinct()
+        stored_keys = stored_weekly.join(F.broadcast(distinct_weeks), "collection_week", "left_semi").select(*keys)
     history = _key_history(keyed.withColumn("ok", ~F.col("bad_measure")), keys, "ok", stored_keys)
     joined = lines.join(history, keys, "left")
     key_reason = F.when(F.col("hospital_pk").isNull(), F.lit(MISSING_KEY)).when(
