@@ -83,14 +83,15 @@ def with_quality_load_order(quality_feed: DataFrame) -> DataFrame:
 
 
 def raw_lines(feed: DataFrame, classified: DataFrame) -> DataFrame:
-    """The raw feed lines of classified rows, every field as text, with the row's reason.
+    """The raw feed lines of classified rows, every field as text, with the rows' other columns
+    (such as the reason).
 
     Lines are found again by (feed_file, line_no), so classification does not
     have to carry the raw text of every line.
     """
-    keys = classified.select("feed_file", "line_no", "reason")
+    tags = [c for c in classified.columns if c not in ("feed_file", "line_no")]
     text = feed.select(*[F.col(c).cast("string").alias(c) for c in feed.columns])
-    return text.join(keys, ["feed_file", "line_no"]).select(*feed.columns, "reason")
+    return text.join(classified, ["feed_file", "line_no"]).select(*feed.columns, *tags)
 
 
 def _status(stored: Column, inserted_by: Column, order: Column, reject_reason: Column) -> tuple[Column, Column]:
