@@ -58,6 +58,7 @@ def records_per_week(window: DataFrame) -> DataFrame:
         window.groupBy("collection_week")
         .agg(F.count(F.lit(1)).alias("n_records"))
         .select("collection_week", F.date_format("collection_week", "yyyy-MM-dd").alias("week_label"), "n_records")
+        .orderBy("collection_week")
     )
 
 
@@ -69,15 +70,19 @@ def weekly_bed_summary(window: DataFrame, n_weeks: int = SUMMARY_WEEKS) -> DataF
 
 def beds_used_per_week(window: DataFrame) -> DataFrame:
     """Occupied and COVID-occupied beds summed per week."""
-    return window.groupBy("collection_week").agg(
-        sum0(OCCUPIED_BEDS).alias("beds_used"), sum0(COVID_BEDS).alias("covid_beds_used")
+    return (
+        window.groupBy("collection_week")
+        .agg(sum0(OCCUPIED_BEDS).alias("beds_used"), sum0(COVID_BEDS).alias("covid_beds_used"))
+        .orderBy("collection_week")
     )
 
 
 def beds_used_long(window: DataFrame) -> DataFrame:
     """`beds_used_per_week` as one series row per week and bed type."""
-    return beds_used_per_week(window).unpivot(
-        "collection_week", ["beds_used", "covid_beds_used"], "bed_type", "value"
+    return (
+        beds_used_per_week(window)
+        .unpivot("collection_week", ["beds_used", "covid_beds_used"], "bed_type", "value")
+        .orderBy("collection_week", "bed_type")
     )
 
 
@@ -118,13 +123,15 @@ def icu_beds_by_rating(window: DataFrame, quality: DataFrame) -> DataFrame:
         "rating",
         F.when(F.col("n_total") > 0, F.col("s_total") / F.col("n_total")).alias("avg_total_icu_beds"),
         F.when(F.col("n_used") > 0, F.col("s_used") / F.col("n_used")).alias("avg_used_icu_beds"),
-    )
+    ).orderBy("rating")
 
 
 def icu_beds_by_rating_long(window: DataFrame, quality: DataFrame) -> DataFrame:
     """`icu_beds_by_rating` as one series row per rating and measure."""
-    return icu_beds_by_rating(window, quality).unpivot(
-        "rating", ["avg_total_icu_beds", "avg_used_icu_beds"], "bed_type", "value"
+    return (
+        icu_beds_by_rating(window, quality)
+        .unpivot("rating", ["avg_total_icu_beds", "avg_used_icu_beds"], "bed_type", "value")
+        .orderBy("rating", "bed_type")
     )
 
 
@@ -194,7 +201,7 @@ def covid_share_by_state(window: DataFrame, hospital: DataFrame) -> DataFrame:
         "total_beds",
         "total_covid_cases",
         "percent_beds_used_for_covid",
-    )
+    ).orderBy("rank")
 
 
 def utilization_by_type(window: DataFrame, hospital: DataFrame) -> DataFrame:
@@ -216,7 +223,7 @@ def utilization_by_type(window: DataFrame, hospital: DataFrame) -> DataFrame:
         "collection_week",
         "hospital_type",
         F.when(F.col("n_util") > 0, F.col("s_util") / F.col("n_util")).alias("hospital_utilization"),
-    )
+    ).orderBy("collection_week", F.col("hospital_type").asc_nulls_last())
 
 
 def covid_row_change(enriched: DataFrame) -> DataFrame:
@@ -266,4 +273,4 @@ def top_states_by_increase(totals: DataFrame, k: int = TOP_K) -> DataFrame:
     top = totals.orderBy(*order).limit(k)
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("rank"), "state", "covid_cases_change"
-    )
+    ).orderBy("rank")
