@@ -288,7 +288,7 @@ def audit(classified: DataFrame, table_name: str) -> DataFrame:
     Rows standing for several lines (`n_lines`) add their later lines to the
     duplicates.
     """
-    n_lines = F.col("n_lines") if "n_lines" in classified.columns else F.lit(1)
+    n_lines = F.coalesce(F.col("n_lines"), F.lit(1)) if "n_lines" in classified.columns else F.lit(1)
     status = F.col("status")
     return classified.groupBy("feed_file").agg(
         F.lit(table_name).alias("table_name"),

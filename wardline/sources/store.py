@@ -136,14 +136,17 @@ class Store:
             else:
                 self.spark.conf.set(key, previous)
 
-    def stage(self, rows: DataFrame, label: str) -> str:
+    def stage(self, rows: DataFrame, label: str, partition_by: str | None = None) -> str:
         """Write rows to a new staging table and return the table's name.
 
         Staging fixes a lazily computed result at one point in time (before the
         tables it reads are changed) and cuts its lineage.
         """
         name = self.qualified(f"stage_{label}_{uuid.uuid4().hex[:8]}")
-        rows.write.format("parquet").saveAsTable(name)
+        writer = rows.write.format("parquet")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.saveAsTable(name)
         return name
 
     def seed(self, tables_dir: str, names: Iterable[str] = TABLES) -> Store:

@@ -27,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.measures import sum0
 from wardline.operators.incremental import INSERTED
-from wardline.plans.loading import load_quality, load_weekly
+from wardline.plans.loading import load_quality, load_weekly, staged_classification
 from wardline.schemas import ADULT_BEDS, COVID_BEDS, GEO, HOSPITAL, OCCUPIED_BEDS, QUALITY, QUALITY_FEED, STORED, WEEKLY, WEEKLY_FEED
 from wardline.sources.store import Store
 
@@ -115,10 +115,12 @@ def inserted_rows(store: Store, table: str, load_ids: list[str]) -> DataFrame:
     details = (
         journal.where(F.col("load_id").isin(load_ids) & (F.col("step") == "classified")).select("detail").collect()
     )
-    names = [dict(item.split("=", 1) for item in r.detail.split(","))[table] for r in details]
-    if not names:
+    if not details:
         return store.spark.createDataFrame([], STORED[table])
-    parts = [store.spark.table(n).where(F.col("status") == INSERTED).select(*columns) for n in names]
+    parts = [
+        staged_classification(store, r.detail, (table,))[table].where(F.col("status") == INSERTED).select(*columns)
+        for r in details
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 
