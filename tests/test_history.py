@@ -10,6 +10,16 @@ from tests.oracle import assert_columns, assert_same, duck
 from wardline.plans import history as plans
 
 CASES = [
+    (
+        plans.icu_occupancy_by_state_week,
+        plans.ICU_OCCUPANCY_BY_STATE_WEEK_SQL,
+        "state string, collection_week date, total_icu_beds double, used_icu_beds double, icu_occupancy_pct double",
+    ),
+    (
+        plans.hospital_reporting_rate,
+        plans.HOSPITAL_REPORTING_RATE_SQL,
+        "collection_week date, n_reporting bigint, n_hospitals bigint, reporting_share double",
+    ),
     (plans.bed_utilization_rows, plans.BED_UTILIZATION_ROWS_SQL, "hospital_pk string, collection_week date, hospital_utilization double"),
     (
         plans.state_week_totals,

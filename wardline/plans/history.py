@@ -42,6 +42,18 @@ def approx_utilization_quantiles_by_state(spark: SparkSession, tables_dir: str,
     return history.approx_utilization_quantiles_by_state(t.weekly, t.hospital, end_date)
 
 
+def icu_occupancy_by_state_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ICU beds, ICU beds in use and occupancy per state and week."""
+    t = TableSet(spark, tables_dir)
+    return history.icu_occupancy_by_state_week(t.weekly, t.hospital)
+
+
+def hospital_reporting_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of stored hospitals that reported each week."""
+    t = TableSet(spark, tables_dir)
+    return history.hospital_reporting_rate(t.weekly, t.hospital)
+
+
 def rolling_covid_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """COVID share of adult beds per state for every possible report end date."""
     t = TableSet(spark, tables_dir)
@@ -122,3 +134,23 @@ SELECT end_date,
 FROM t
 QUALIFY rank <= 10
 """
+
+ICU_OCCUPANCY_BY_STATE_WEEK_SQL = f"""
+SELECT h.state, w.collection_week,
+  coalesce(sum({nan_null('w.total_icu_beds_7_day_avg')}), 0.0) AS total_icu_beds,
+  coalesce(sum({nan_null('w.icu_beds_used_7_day_avg')}), 0.0) AS used_icu_beds,
+  100 * coalesce(sum({nan_null('w.icu_beds_used_7_day_avg')}), 0.0)
+      / nullif(coalesce(sum({nan_null('w.total_icu_beds_7_day_avg')}), 0.0), 0) AS icu_occupancy_pct
+FROM weekly w JOIN hospital h ON w.hospital_pk = h.hospital_pk
+GROUP BY h.state, w.collection_week
+"""
+
+HOSPITAL_REPORTING_RATE_SQL = """
+WITH n AS (SELECT count(DISTINCT hospital_pk) AS n_hospitals FROM hospital)
+SELECT w.collection_week, CAST(count(DISTINCT w.hospital_pk) AS BIGINT) AS n_reporting,
+       CAST(n.n_hospitals AS BIGINT) AS n_hospitals,
+       count(DISTINCT w.hospital_pk) / nullif(n.n_hospitals, 0) AS reporting_share
+FROM weekly w, n
+WHERE w.hospital_pk IN (SELECT hospital_pk FROM hospital)
+GROUP BY w.collection_week, n.n_hospitals
+"""
