@@ -14,7 +14,9 @@ which replaces only the partitions that hold changed rows (a few weeks of
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,10 +72,16 @@ def merge_hospitals_in_store(store: Store, quality_feed: DataFrame) -> None:
     _replace_from_stage(store, "hospital", merged, "merge_hospital")
 
 
-def report_datasets(store: Store, end_date: dt.date | str = DEFAULT_END_DATE) -> dict[str, DataFrame]:
-    """The seven report datasets for an end date, computed from a store's tables."""
+def report_datasets(
+    store: Store, end_date: dt.date | str = DEFAULT_END_DATE, window: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The seven report datasets for an end date, computed from a store's tables.
+
+    `window` may pass in the end date's window rows already read (and kept),
+    so that all seven sections share one read of the fact table.
+    """
     weekly, hospital, quality = (store.table(n) for n in ("weekly", "hospital", "quality"))
-    window = sections.report_window(weekly, end_date)
+    window = window if window is not None else sections.report_window(weekly, end_date)
     changes = sections.covid_row_change(sections.enrich_with_hospital(window, hospital))
     return {
         "weekly_bed_summary": sections.weekly_bed_summary(window),
@@ -92,11 +100,19 @@ def build_report_in_store(store: Store, end_date: dt.date | str = DEFAULT_END_DA
     nothing. Returns one row per written dataset with its row count."""
     spark = store.spark
     end = as_date(end_date)
-    window_rows = sections.window_has_data(sections.report_window(store.table("weekly"), end)).first()
-    if not window_rows.has_data:
-        return spark.createDataFrame([], "dataset string, n_rows bigint")
+    window = sections.report_window(store.table("weekly"), end).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if not sections.window_has_data(window).first().has_data:
+            return spark.createDataFrame([], "dataset string, n_rows bigint")
+        return _publish(store, end, report_datasets(store, end, window))
+    finally:
+        window.unpersist()
+
+
+def _publish(store: Store, end: dt.date, datasets: dict[str, DataFrame]) -> DataFrame:
+    spark = store.spark
     counts = []
-    for name, rows in report_datasets(store, end).items():
+    for name, rows in datasets.items():
         table = f"report_{name}"
         dated = rows.withColumn("end_date", F.lit(end))
         if store.exists(table):
@@ -105,10 +121,7 @@ def build_report_in_store(store: Store, end_date: dt.date | str = DEFAULT_END_DA
             dated.write.format("parquet").partitionBy("end_date").saveAsTable(store.qualified(table))
         written = spark.table(store.qualified(table)).where(F.col("end_date") == F.lit(end))
         counts.append(written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("n_rows")))
-    out = counts[0]
-    for part in counts[1:]:
-        out = out.unionByName(part)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def report_table(store: Store, dataset: str, end_date: dt.date | str = DEFAULT_END_DATE) -> DataFrame:
