@@ -66,3 +66,20 @@ def test_quality_csv_renames_headers_and_stamps_date(spark):
     assert got[0].address == "1 Main St, Ste 2" and got[0].zip_code == "01001"
     assert {r.snapshot_date for r in got} == {"2022-07-01"}
     assert got[1].hospital_overall_rating == "Not Available"
+
+
+def test_export_keeps_only_new_keys(spark):
+    from wardline.sources.jdbc import new_rows
+
+    # Made-up rows: one key already in the target, one repeated in the store rows.
+    rows = spark.createDataFrame(
+        [("a", "x"), ("b", "y"), ("b", "y2"), ("c", None)], "hospital_pk string, geocode string"
+    )
+    existing = spark.createDataFrame([("a",)], "hospital_pk string")
+    got = sorted(r.hospital_pk for r in new_rows(rows, existing, "geo").collect())
+    assert got == ["b", "c"]
+    weekly = spark.createDataFrame(
+        [("a", "2022-10-21"), ("a", "2022-10-21"), ("a", "2022-10-14")], "hospital_pk string, collection_week string"
+    )
+    existing_weeks = spark.createDataFrame([("a", "2022-10-14")], "hospital_pk string, collection_week string")
+    assert new_rows(weekly, existing_weeks, "weekly").count() == 2
