@@ -5,10 +5,13 @@ lies in the 30 days ending on the report's end date, both ends included. The
 date filter is a plain range on `collection_week`, so it reaches the Parquet
 scan (as a partition filter on a store partitioned by week).
 
-Sections that need a hospital's state or type use `enrich_with_hospital`, an
-inner join that drops rows of hospitals the hospital table does not know.
-Sums skip null and NaN and are 0 when empty; means skip null and NaN and are
-null when empty.
+Sections that need a hospital's state or type join the hospital table and
+drop rows of hospitals it does not know. Where a section only needs sums and
+counts, rows are first reduced to one per hospital (and week), so the join
+sees one row per hospital whatever its row count; the row-level join
+`enrich_with_hospital` serves the sections that need every row. Sums skip
+null and NaN and are 0 when empty; means skip null and NaN and are null when
+empty.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.common import as_date
-from wardline.functions.measures import count_values, mean, nan_to_null, percent, round_half_even, sum0, utilization
+from wardline.functions.measures import count_values, nan_to_null, percent, round_half_even, sum0, utilization
 from wardline.operators.sequence import ordered_neighbours
 from wardline.schemas import ADULT_BEDS, COVID_BEDS, MEASURES, OCCUPIED_BEDS, TOTAL_ICU_BEDS, USED_ICU_BEDS
 
