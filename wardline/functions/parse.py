@@ -75,14 +75,22 @@ def snapshot_day(c: Column | str) -> Column:
     return F.try_to_date(col(c), "yyyy-MM-dd")
 
 
+def _as_double(c: Column | str) -> Column:
+    return na_to_null(c).try_cast("double")
+
+
 def parse_double(c: Column | str) -> Column:
     """The field as a double; null when missing or not a number (NaN included)."""
-    return F.nanvl(na_to_null(c).try_cast("double"), F.lit(None).cast("double"))
+    return F.nanvl(_as_double(c), F.lit(None).cast("double"))
 
 
 def is_bad_number(c: Column | str) -> Column:
-    """True where the field is present but not a number."""
-    value = col(c).try_cast("double")
+    """True where the field is present but not a number.
+
+    Built on the same cast as `parse_double`, so a projection holding both
+    parses each field once (common subexpressions are evaluated once).
+    """
+    value = _as_double(c)
     return ~is_missing(c) & (value.isNull() | F.isnan(value))
 
 
@@ -93,7 +101,7 @@ def parse_int(c: Column | str) -> Column:
 
 def is_bad_int(c: Column | str) -> Column:
     """True where the field is present but not integer text (ZIP+4 fails)."""
-    return ~is_missing(c) & col(c).try_cast("int").isNull()
+    return ~is_missing(c) & parse_int(c).isNull()
 
 
 def yes_flag(c: Column | str) -> Column:
