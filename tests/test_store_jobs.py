@@ -74,6 +74,19 @@ def test_report_rerun_replaces_and_empty_window_writes_nothing(spark, sf_small):
     assert not store.exists("report_missing")
 
 
+def test_report_exports_one_folder_per_dataset(spark, sf_small):
+    import tempfile
+
+    store = Store.create_in_work_folder(spark, "test-export").seed(sf_small, ("weekly", "hospital", "quality"))
+    counts = {r.dataset: r.n_rows for r in store_jobs.build_report_in_store(store).collect()}
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = store_jobs.export_report_files(store, "2022-10-21", f"{folder}/report")
+    assert len(written) == 7
+    for path in written:
+        name = path.rsplit("/", 1)[-1]
+        assert spark.read.option("header", True).csv(path).count() == counts[name]
+
+
 def test_drop_fails_when_a_table_is_missing(spark, sf_small):
     store = Store.create_in_work_folder(spark, "test-drop").seed(sf_small, ("geo",))
     spark.sql(f"DROP TABLE {store.qualified('geo')}")

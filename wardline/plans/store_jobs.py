@@ -129,6 +129,24 @@ def report_table(store: Store, dataset: str, end_date: dt.date | str = DEFAULT_E
     return store.spark.table(store.qualified(f"report_{dataset}")).where(F.col("end_date") == F.lit(as_date(end_date)))
 
 
+def export_report_files(
+    store: Store, end_date: dt.date | str, path: str, file_format: str = "csv"
+) -> list[str]:
+    """Write the published report of one end date as files, one folder per dataset
+    (`<path>/<dataset>/`), headed CSV or Parquet; fails if a folder already exists.
+    Returns the folders written."""
+    written = []
+    for name in REPORT_DATASETS:
+        rows = report_table(store, name, end_date).drop("end_date")
+        folder = f"{path.rstrip('/')}/{name}"
+        writer = rows.coalesce(1).write.mode("errorifexists").format(file_format)
+        if file_format == "csv":
+            writer = writer.option("header", True)
+        writer.save(folder)
+        written.append(folder)
+    return written
+
+
 # -- jobs from a tables folder ----------------------------------------------------------
 
 
