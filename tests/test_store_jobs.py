@@ -93,3 +93,12 @@ def test_drop_fails_when_a_table_is_missing(spark, sf_small):
     with pytest.raises(RuntimeError):
         store.drop()
     assert store.exists("weekly")
+
+
+def test_report_datasets_from_a_tables_folder_match_the_published_ones(spark, sf_small):
+    from wardline.sources.tables import TableSet
+
+    store = Store.create_in_work_folder(spark, "test-sources").seed(sf_small, ("weekly", "hospital", "quality"))
+    published = {r.dataset: r.n_rows for r in store_jobs.build_report_in_store(store).collect()}
+    direct = {name: df.count() for name, df in store_jobs.report_datasets(TableSet(spark, sf_small)).items()}
+    assert direct == published

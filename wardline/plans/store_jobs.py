@@ -28,7 +28,7 @@ from wardline.plans import report as report_sql
 from wardline.plans.sql_text import bad_integer, integer, missing, na_null, nan_null
 from wardline.schemas import MEASURES
 from wardline.sources.store import Store
-from wardline.sources.tables import TableSet
+from wardline.sources.tables import TableReader, TableSet
 
 REPORT_DATASETS: tuple[str, ...] = (
     "weekly_bed_summary",
@@ -73,14 +73,15 @@ def merge_hospitals_in_store(store: Store, quality_feed: DataFrame) -> None:
 
 
 def report_datasets(
-    store: Store, end_date: dt.date | str = DEFAULT_END_DATE, window: DataFrame | None = None
+    tables: TableReader, end_date: dt.date | str = DEFAULT_END_DATE, window: DataFrame | None = None
 ) -> dict[str, DataFrame]:
-    """The seven report datasets for an end date, computed from a store's tables.
+    """The seven report datasets for an end date, computed from any table source: a
+    store, a tables folder (`TableSet`) or a database (`sources.jdbc.JdbcTables`).
 
     `window` may pass in the end date's window rows already read (and kept),
     so that all seven sections share one read of the fact table.
     """
-    weekly, hospital, quality = (store.table(n) for n in ("weekly", "hospital", "quality"))
+    weekly, hospital, quality = (tables.table(n) for n in ("weekly", "hospital", "quality"))
     window = window if window is not None else sections.report_window(weekly, end_date)
     changes = sections.covid_row_change(sections.enrich_with_hospital(window, hospital))
     return {

@@ -1,8 +1,9 @@
 """The stored tables in an external relational database, over JDBC.
 
-`JdbcTables` reads the four tables with the fixed schemas, so the report and
-every other job that takes tables can run against the database instead of
-stored files: filters such as the report window are pushed down into the
+`JdbcTables` reads the four tables with the fixed schemas, so the report
+(`plans.store_jobs.report_datasets(JdbcTables(...), end_date)`) and every
+other job that takes tables can run against the database instead of stored
+files: filters such as the report window are pushed down into the
 database's WHERE clause, and the fact table can be read in parallel slices of
 its date column. `export_store` appends a store's rows to the database,
 adding only keys the database does not hold yet; the key check runs in Spark

@@ -9,6 +9,7 @@ the Parquet scan as pushed filters and a pruned read schema.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +29,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(tables_dir, name))
 
 
+class TableReader(Protocol):
+    """Anything that hands out the stored tables by name: a tables folder, a store or a database."""
+
+    def table(self, name: str) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class TableSet:
     """Lazy access to the six tables of one tables folder."""
@@ -38,6 +45,9 @@ class TableSet:
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
 
+    def table(self, name: str) -> DataFrame:
+        return self.read(name)
+
     @property
     def weekly(self) -> DataFrame:
         return self.read("weekly")
