@@ -83,3 +83,31 @@ def test_export_keeps_only_new_keys(spark):
     )
     existing_weeks = spark.createDataFrame([("a", "2022-10-14")], "hospital_pk string, collection_week string")
     assert new_rows(weekly, existing_weeks, "weekly").count() == 2
+
+
+def test_quoted_line_break_stays_in_its_field(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = [
+        "Facility ID", "Facility Name", "Address", "City", "State", "ZIP Code", "County Name", "Hospital Type",
+        "Emergency Services", "Hospital overall rating",
+    ]
+    # Made-up facilities; the first address spans two lines inside quotes.
+    rows = [
+        ["010001", "Alpha", "1 Main St\nBuilding 2", "Avon", "AL", "01001", "Ash", "Acute", "Yes", "3"],
+        ["010002", "Beta", "2 Oak St", "Avon", "AL", "35002", "Ash", "Critical", "No", "4"],
+    ]
+    _write(os.path.join(folder, "Hospital_General_Information-2022-07.csv"), header, rows)
+    got = sorted(read_quality_csv(spark, folder, "2022-07-01").collect(), key=lambda r: r.line_no)
+    assert [r.facility_id for r in got] == ["010001", "010002"]
+    assert got[0].address == "1 Main St\nBuilding 2"
+
+
+def test_creating_a_store_over_existing_tables_fails(spark):
+    import pytest
+
+    from wardline.sources.store import Store
+
+    store = Store.create_in_work_folder(spark, "test-create")
+    with pytest.raises(RuntimeError):
+        Store.create(spark, store.namespace, store.location)
+    assert all(store.exists(t) for t in ("hospital", "weekly", "quality", "geo"))
