@@ -10,6 +10,11 @@ from tests.oracle import assert_columns, assert_same, duck
 from wardline.plans import history as plans
 
 CASES = [
+    (
+        plans.over_capacity_by_state_week,
+        plans.OVER_CAPACITY_BY_STATE_WEEK_SQL,
+        "state string, collection_week date, n_rows bigint, n_over bigint, over_share double",
+    ),
     (
         plans.icu_occupancy_by_state_week,
         plans.ICU_OCCUPANCY_BY_STATE_WEEK_SQL,

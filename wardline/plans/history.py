@@ -54,6 +54,12 @@ def hospital_reporting_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.hospital_reporting_rate(t.weekly, t.hospital)
 
 
+def over_capacity_by_state_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows with more occupied than available adult beds, per state and week."""
+    t = TableSet(spark, tables_dir)
+    return history.over_capacity_by_state_week(t.weekly, t.hospital)
+
+
 def rolling_covid_share_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """COVID share of adult beds per state for every possible report end date."""
     t = TableSet(spark, tables_dir)
@@ -154,3 +160,15 @@ FROM weekly w, n
 WHERE w.hospital_pk IN (SELECT hospital_pk FROM hospital)
 GROUP BY w.collection_week, n.n_hospitals
 """
+
+OVER_CAPACITY_BY_STATE_WEEK_SQL = f"""
+WITH r AS (
+  SELECT h.state, w.collection_week,
+    CASE WHEN {_BEDS} <> 0 THEN 100 * {_USED} / {_BEDS} END AS u
+  FROM weekly w JOIN hospital h ON w.hospital_pk = h.hospital_pk
+)
+SELECT state, collection_week, CAST(count(u) AS BIGINT) AS n_rows,
+  CAST(count(*) FILTER (WHERE u > 100) AS BIGINT) AS n_over,
+  count(*) FILTER (WHERE u > 100) / nullif(count(u), 0) AS over_share
+FROM r GROUP BY state, collection_week
+"""
