@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_columns, assert_same
 from wardline.plans import feeds, store_jobs
@@ -102,3 +103,29 @@ def test_report_datasets_from_a_tables_folder_match_the_published_ones(spark, sf
     published = {r.dataset: r.n_rows for r in store_jobs.build_report_in_store(store).collect()}
     direct = {name: df.count() for name, df in store_jobs.report_datasets(TableSet(spark, sf_small)).items()}
     assert direct == published
+
+
+def test_cleaning_rewrites_only_the_weeks_with_dirty_rows(spark, odd_dir):
+    from wardline.operators.cleaning import weekly_needs_cleaning
+
+    store = Store.create_in_work_folder(spark, "test-clean-files").seed(odd_dir, ("weekly",))
+    weekly = store.table("weekly")
+    dirty = {r.collection_week for r in weekly.where(weekly_needs_cleaning(weekly)).select("collection_week").distinct().collect()}
+
+    def files_by_week():
+        rows = store.table("weekly").select("collection_week", F.input_file_name().alias("f")).distinct().collect()
+        out = {}
+        for r in rows:
+            out.setdefault(r.collection_week, set()).add(r.f)
+        return out
+
+    before = files_by_week()
+    assert dirty and set(before) - dirty
+    store_jobs.clean_weekly_in_store(store)
+    after = files_by_week()
+    assert set(after) == set(before)
+    for week in before:
+        if week in dirty:
+            assert after[week].isdisjoint(before[week])
+        else:
+            assert after[week] == before[week]
