@@ -53,3 +53,14 @@ def test_report_window_is_pushed_to_the_parquet_scan(spark, sf_small):
 def test_no_python_in_plans(spark, sf_small, fn):
     plan = _plan(fn(spark, sf_small))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_load_reads_only_the_batch_weeks_of_the_store(spark, sf_small):
+    from wardline.operators import incremental
+    from wardline.sources.tables import TableSet
+
+    store = Store.create_in_work_folder(spark, "test-plan-load").seed(sf_small, ("weekly",))
+    lines = incremental.weekly_lines(TableSet(spark, sf_small).weekly_feed)
+    weeks = incremental.batch_weeks(lines)
+    plan = _plan(incremental.classify_weekly_lines(lines, store.table("weekly"), weeks))
+    assert "PartitionFilters: [collection_week" in plan and "INSET" in plan
