@@ -18,7 +18,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     reduced to its minimum before the shuffle. Returns node and component.
     Self-links and repeated edges are allowed; null ends are dropped.
     """
-    pairs = _downward(edges.select("a", "b"))
+    pairs = _downward(edges.select("a", "b")).distinct()
     known = None
     while True:
         pairs = write_once(_small_star(_large_star(pairs)), "components")
@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _downward(pairs: DataFrame) -> DataFrame:
     """Each edge once, from its larger to its smaller end."""
-    return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return pairs.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
 
 
 def _large_star(pairs: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def _large_star(pairs: DataFrame) -> DataFrame:
 def _small_star(pairs: DataFrame) -> DataFrame:
     lowest = pairs.groupBy("a").agg(F.min("b").alias("low"))
     linked = pairs.join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-    return _downward(linked.union(lowest.select("a", F.col("low").alias("b"))))
+    return _downward(linked.union(lowest.select("a", F.col("low").alias("b")))).distinct()

@@ -135,7 +135,8 @@ def _families(distinct: DataFrame) -> DataFrame:
     """(set_id, family) of the sets that share a band key with another set."""
     keyed = distinct.select("set_id", F.explode("keys").alias("key"))
     shared = keyed.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("high")).where("a < high")
-    edges = keyed.join(shared.select("key", "a"), "key").where("a != set_id").select("a", F.col("set_id").alias("b"))
+    # Shared keys grow with the input, so they are never broadcast.
+    edges = keyed.join(shared.select("key", "a").hint("merge"), "key").where("a != set_id").select("a", F.col("set_id").alias("b"))
     return connected_components(write_once(edges.distinct(), "band-links")).select(
         F.col("node").alias("set_id"), F.col("component").alias("family")
     )
