@@ -152,7 +152,7 @@ class Labeller:
         """For each text, given as words and not empty, the expected share of its words in each language."""
         if len(self.places) > REMEMBERED_WORDS:
             self._forget()
-        new = sorted(set().union(*texts) - self.places.keys())
+        new = sorted(set().union(*texts).difference(self.places))
         if new:
             self._learn(new)
         # Texts side by side, longest first: step t handles word t of every text that has one.
