@@ -7,11 +7,13 @@ packed again as single items. Every other bin is final where it was made.
 
 from __future__ import annotations
 
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
-import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -24,7 +26,10 @@ END_OF_TEXT = 0
 # Partitions whose open bins meet in one partition of the next level.
 FAN_IN = 8
 # Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_000_000
+
+_SPECIAL = b"<|"
+_WORD_AND_SIGNS = re.compile(rb"(.*[a-z])([!-/:-@\[-`{-~]+)", re.DOTALL)
 
 _PIECE = pa.struct(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
@@ -35,28 +40,38 @@ _BIN_SCHEMA = (
 )
 
 
-def word_encoder(tokenizer_json: str) -> Callable[[list[str]], list[bytes]]:
-    """A function from texts to their ids as little-endian unsigned 32-bit bytes, END_OF_TEXT last.
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from UTF-8 texts to their ids as little-endian unsigned 32-bit bytes, END_OF_TEXT last.
 
-    For tokenizers that never join text across blanks: a text's ids are then
-    those of its blank-separated words, so each distinct word is encoded once.
+    For tokenizers that ignore case and never join text across blanks or
+    between a letter and a sign after it. A text's ids are then those of its
+    words and of the signs that follow them, so each is encoded once. Kept for
+    all tasks of a worker process.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    known: dict[str, bytes] = {"": b""}
-    end = np.uint32(END_OF_TEXT).tobytes()
+    known: dict[bytes, bytes] = {b"": b""}
+    end = struct.pack("<I", END_OF_TEXT)
+
+    def learn(words: list[bytes]) -> None:
+        for start in range(0, len(words), 4096):
+            some = words[start : start + 4096]
+            for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
+                known[word] = struct.pack(f"<{len(found.ids)}I", *found.ids)
 
-    def encode(texts: list[str]) -> list[bytes]:
+    def encode(texts: list[bytes]) -> list[bytes]:
         if len(known) > REMEMBERED_WORDS:
             known.clear()
-            known[""] = b""
-        parts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = sorted(set().union(*parts) - known.keys())
-        for start in range(0, len(new), 4096):
-            some = new[start : start + 4096]
-            for word, found in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
-                known[word] = np.array(found.ids, "<u4").tobytes()
+            known[b""] = b""
+        # Special tokens are case-sensitive, so texts that may hold one stay as they are.
+        parts = [(t if _SPECIAL in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
+        new = set().union(*parts).difference(known)
+        split = {w: m.groups() for w in new if (m := _WORD_AND_SIGNS.fullmatch(w)) and _SPECIAL not in w}
+        learn(sorted(new.difference(split).union(*split.values()).difference(known)))
+        for word, (stem, signs) in split.items():
+            known[word] = known[stem] + known[signs]
         return [b"".join(map(known.__getitem__, words)) + end for words in parts]
 
     return encode
@@ -133,10 +148,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encode = word_encoder(tokenizer.value)
         pieces: list[dict] = []
         for batch in batches:
-            ids, texts = (batch.column(k).to_pylist() for k in (0, 1))
-            for start in range(0, len(texts), 500):
-                part = slice(start, start + 500)
-                for doc_id, tokens in zip(ids[part], encode([t or "" for t in texts[part]])):
+            for start in range(0, len(batch), 250):
+                part = batch.slice(start, 250)
+                texts = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
+                for doc_id, tokens in zip(part.column("doc_id").to_pylist(), encode(texts)):
                     pieces += cut(doc_id, tokens, SEQUENCE_TOKENS)
         yield _packed([(p["length"], [p]) for p in pieces], 0, last=False)
 
