@@ -72,7 +72,7 @@ def test_report_rerun_replaces_and_empty_window_writes_nothing(spark, sf_small):
     assert first == second and len(first) == 7
     assert store_jobs.report_table(store, "records_per_week").count() == first["records_per_week"]
     assert store_jobs.build_report_in_store(store, "1999-01-01").count() == 0
-    assert not store.exists("report_missing")
+    assert store_jobs.report_table(store, "records_per_week", "1999-01-01").count() == 0
 
 
 def test_report_exports_one_folder_per_dataset(spark, sf_small):

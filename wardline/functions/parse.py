@@ -75,8 +75,13 @@ def snapshot_day(c: Column | str) -> Column:
     return F.try_to_date(col(c), "yyyy-MM-dd")
 
 
+def number(c: Column | str) -> Column:
+    """Decimal text as a double, else null. The cast alone would also take `5d`, `12f` and `0x1p3`."""
+    return F.when(col(c).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), col(c).try_cast("double"))
+
+
 def _as_double(c: Column | str) -> Column:
-    return na_to_null(c).try_cast("double")
+    return number(na_to_null(c))
 
 
 def parse_double(c: Column | str) -> Column:

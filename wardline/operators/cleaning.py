@@ -144,7 +144,7 @@ def quality_feed_invalid_rows(quality_feed: DataFrame) -> DataFrame:
 
 def clean_weekly_rows(weekly: DataFrame) -> DataFrame:
     """Stored weekly rows with negative and NaN measures set to null; every row kept."""
-    return weekly.select("hospital_pk", "collection_week", *[non_negative(m).alias(m) for m in MEASURES])
+    return weekly.withColumns({m: non_negative(m) for m in MEASURES})
 
 
 def weekly_needs_cleaning(weekly: DataFrame) -> Column:
@@ -154,13 +154,14 @@ def weekly_needs_cleaning(weekly: DataFrame) -> Column:
 
 def clean_geo_rows(geo: DataFrame) -> DataFrame:
     """Stored locations with `NaN` and `NA` geocodes and NaN codes set to null."""
-    return geo.select(
-        "hospital_pk",
-        nan_to_null("fips_code").alias("fips_code"),
-        F.when(~F.col("geocode").isin("NaN", "NA"), F.col("geocode")).alias("geocode"),
+    return geo.withColumns(
+        {
+            "fips_code": nan_to_null("fips_code"),
+            "geocode": F.when(~F.col("geocode").isin("NaN", "NA"), F.col("geocode")),
+        }
     )
 
 
 def clean_quality_rows(quality: DataFrame) -> DataFrame:
     """Stored ratings with the not-available code -1 set to null."""
-    return quality.select("hospital_pk", "date", F.nullif(F.col("rating"), F.lit(-1)).alias("rating"))
+    return quality.withColumn("rating", F.nullif(F.col("rating"), F.lit(-1)))

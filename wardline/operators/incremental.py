@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.measures import non_negative
 from wardline.functions.parse import (
+    is_missing,
     file_date,
     is_bad_int,
     is_bad_number,
@@ -82,16 +83,9 @@ def with_quality_load_order(quality_feed: DataFrame) -> DataFrame:
     return quality_feed.join(F.broadcast(file_load_order(quality_feed, snapshot_day("snapshot_date"))), "feed_file")
 
 
-def raw_lines(feed: DataFrame, classified: DataFrame) -> DataFrame:
-    """The raw feed lines of classified rows, every field as text, with the rows' other columns
-    (such as the reason).
-
-    Lines are found again by (feed_file, line_no), so classification does not
-    have to carry the raw text of every line.
-    """
-    tags = [c for c in classified.columns if c not in ("feed_file", "line_no")]
-    text = feed.select(*[F.col(c).cast("string").alias(c) for c in feed.columns])
-    return text.join(classified, ["feed_file", "line_no"]).select(*feed.columns, *tags)
+def _raw_if(rejectable: Column, feed: DataFrame) -> Column:
+    """The line's fields as text where it may be rejected, so that rejected lines never have to be found again."""
+    return F.when(rejectable, F.struct(*[F.col(c).cast("string").alias(c) for c in feed.columns])).alias("raw")
 
 
 def _status(stored: Column, inserted_by: Column, order: Column, reject_reason: Column) -> tuple[Column, Column]:
@@ -157,6 +151,10 @@ def weekly_lines(weekly_feed: DataFrame) -> DataFrame:
         parse_double("fips_code").alias("fips_code"),
         na_to_null("geocoded_hospital_address").alias("geocode"),
         is_bad_number("fips_code").alias("bad_fips"),
+        _raw_if(
+            any_of([is_missing("hospital_pk"), parse_feed_date("collection_week").isNull(), *map(is_bad_number, (*MEASURES, "fips_code"))]),
+            weekly_feed,
+        ),
     )
 
 
@@ -201,6 +199,7 @@ def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame, weeks: lis
         *MEASURES,
         F.when(key_reason.isNotNull(), F.lit(REJECTED)).otherwise(status).alias("status"),
         F.coalesce(key_reason, reason).alias("reason"),
+        "raw",
     )
 
 
@@ -211,14 +210,14 @@ def classify_geo_lines(lines: DataFrame, stored_geo: DataFrame) -> DataFrame:
     in each file counts (its later lines are neither counted nor stored).
     """
     keys = ["hospital_pk"]
-    lines = lines.select("feed_file", "line_no", "load_order", "hospital_pk", "fips_code", "geocode", "bad_fips")
+    lines = lines.select("feed_file", "line_no", "load_order", "hospital_pk", "fips_code", "geocode", "bad_fips", "raw")
     firsts = _classify_first_lines(
         lines.where(F.col("hospital_pk").isNotNull()),
         keys,
         F.when(F.col("bad_fips"), F.lit(BAD_FIPS)),
         stored_geo.select(*keys),
     ).withColumn("n_lines", F.lit(1).cast("bigint"))
-    columns = ["feed_file", "line_no", "hospital_pk", "fips_code", "geocode", "status", "reason", "n_lines"]
+    columns = ["feed_file", "line_no", "hospital_pk", "fips_code", "geocode", "status", "reason", "n_lines", "raw"]
     return firsts.select(*columns).unionByName(_keyless(lines, keys).select(*columns))
 
 
@@ -237,6 +236,7 @@ def quality_lines(quality_feed: DataFrame) -> DataFrame:
         stored_rating("hospital_overall_rating").alias("rating"),
         is_bad_int("zip_code").alias("bad_zip"),
         (~is_valid_rating("hospital_overall_rating")).alias("bad_rating"),
+        _raw_if(is_missing("facility_id") | is_bad_int("zip_code") | ~is_valid_rating("hospital_overall_rating"), quality_feed),
     )
 
 
@@ -260,7 +260,7 @@ def classify_hospital_lines(lines: DataFrame, stored_hospital: DataFrame) -> Dat
         stored_hospital.select(*keys),
     )
     columns = [
-        "feed_file", "line_no", "date", *_HOSPITAL_FIELDS, "status", "reason", "n_lines",
+        "feed_file", "line_no", "date", *_HOSPITAL_FIELDS, "status", "reason", "n_lines", "raw",
     ]
     return firsts.select(*columns).unionByName(_keyless(lines, keys).select(*columns))
 
@@ -275,7 +275,7 @@ def classify_quality_lines(lines: DataFrame, stored_quality: DataFrame) -> DataF
         F.when(F.col("bad_rating"), F.lit(BAD_RATING)),
         stored_quality.select(*keys),
     )
-    columns = ["feed_file", "line_no", "hospital_pk", "date", "rating", "status", "reason", "n_lines"]
+    columns = ["feed_file", "line_no", "hospital_pk", "date", "rating", "status", "reason", "n_lines", "raw"]
     return firsts.select(*columns).unionByName(_keyless(lines, ["hospital_pk"]).select(*columns))
 
 

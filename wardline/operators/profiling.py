@@ -15,6 +15,7 @@ from wardline.functions.parse import (
     file_date,
     is_bad_int,
     is_missing,
+    number,
     is_valid_rating,
     na_to_null,
     parse_feed_date,
@@ -66,7 +67,7 @@ def measure_sentinel_counts(weekly_feed: DataFrame, measures: tuple[str, ...] =
     """
     aggs = []
     for m in measures:
-        value = F.col(m).try_cast("double")
+        value = number(m)
         missing = is_missing(m)
         number = ~missing & value.isNotNull() & ~F.isnan(value)
         aggs += [

@@ -27,7 +27,7 @@ from wardline.operators.report import DEFAULT_END_DATE
 from wardline.plans import report as report_sql
 from wardline.plans.sql_text import bad_integer, integer, missing, na_null, nan_null
 from wardline.schemas import MEASURES
-from wardline.sources.store import Store
+from wardline.sources.store import LOAD_ID, Store
 from wardline.sources.tables import TableReader, TableSet
 
 REPORT_DATASETS: tuple[str, ...] = (
@@ -42,12 +42,19 @@ REPORT_DATASETS: tuple[str, ...] = (
 
 
 def _replace_from_stage(store: Store, table: str, rows: DataFrame, label: str) -> None:
-    store.replace_partitions(table, store.spark.table(store.stage(rows, label)))
+    """Fix the new rows in a staging table, swap them in, and drop the staging table."""
+    staged = store.stage(rows, label)
+    new = store.spark.table(staged)
+    if LOAD_ID in new.columns:
+        store.replace_partitions(table, new)
+    else:
+        store.replace_table(table, new)
+    store.spark.sql(f"DROP TABLE {staged}")
 
 
 def clean_weekly_in_store(store: Store) -> None:
     """Set negative and NaN measures of stored weekly rows to null, rewriting only affected weeks."""
-    weekly = store.table("weekly")
+    weekly = store.table("weekly", with_load=True)
     dirty_weeks = weekly.where(cleaning.weekly_needs_cleaning(weekly)).select("collection_week").distinct()
     affected = weekly.join(F.broadcast(dirty_weeks), "collection_week", "left_semi")
     _replace_from_stage(store, "weekly", cleaning.clean_weekly_rows(affected), "clean_weekly")
@@ -55,12 +62,12 @@ def clean_weekly_in_store(store: Store) -> None:
 
 def clean_geo_in_store(store: Store) -> None:
     """Set sentinel geocodes and NaN codes of stored locations to null."""
-    _replace_from_stage(store, "geo", cleaning.clean_geo_rows(store.table("geo")), "clean_geo")
+    _replace_from_stage(store, "geo", cleaning.clean_geo_rows(store.table("geo", with_load=True)), "clean_geo")
 
 
 def clean_quality_in_store(store: Store) -> None:
     """Set the not-available rating -1 to null, rewriting only affected snapshot dates."""
-    quality = store.table("quality")
+    quality = store.table("quality", with_load=True)
     dirty_dates = quality.where(F.col("rating") == -1).select("date").distinct()
     affected = quality.join(F.broadcast(dirty_dates), "date", "left_semi")
     _replace_from_stage(store, "quality", cleaning.clean_quality_rows(affected), "clean_quality")
@@ -115,11 +122,10 @@ def _publish(store: Store, end: dt.date, datasets: dict[str, DataFrame]) -> Data
     counts = []
     for name, rows in datasets.items():
         table = f"report_{name}"
-        dated = rows.withColumn("end_date", F.lit(end))
         if store.exists(table):
-            store.replace_partitions(table, dated)
+            store.replace_partition(table, "end_date", end, rows)
         else:
-            dated.write.format("parquet").partitionBy("end_date").saveAsTable(store.qualified(table))
+            rows.withColumn("end_date", F.lit(end)).write.format("parquet").partitionBy("end_date").saveAsTable(store.qualified(table))
         written = spark.table(store.qualified(table)).where(F.col("end_date") == F.lit(end))
         counts.append(written.agg(F.lit(name).alias("dataset"), F.count(F.lit(1)).alias("n_rows")))
     return reduce(DataFrame.unionByName, counts)

@@ -2,10 +2,10 @@
 
 A store is a database of the session catalog with a location in shared
 storage. `weekly` is partitioned by `collection_week` and `quality` by `date`,
-so date filters prune whole folders and loads only add folders. Writes go
-through Spark's table API: appends by `insertInto`, replacement of changed
-partitions by dynamic partition overwrite, and removal by `DROP TABLE`, which
-deletes the files of a managed table.
+so date filters prune whole folders and loads only add folders. Every table is
+also partitioned by the load that wrote its rows, so a repeated write replaces
+itself. Writes go through Spark's table API: partition overwrite for loads and
+changes, and `DROP TABLE` for removal, which deletes the files of a managed table.
 
 Besides the four tables a store keeps its own bookkeeping, also as tables:
 a load journal (which steps of which load have finished) and staged
@@ -29,6 +29,9 @@ from wardline.sources.tables import read_table
 
 TABLES: tuple[str, ...] = ("hospital", "weekly", "quality", "geo")
 
+# The partition column, hidden from readers, that names the load which wrote a row.
+LOAD_ID = "load_id"
+
 JOURNAL_SCHEMA = T.StructType(
     [
         T.StructField("load_id", T.StringType()),
@@ -65,9 +68,9 @@ class Store:
         if existing:
             raise RuntimeError(f"tables already exist in {namespace}: {existing}")
         for name in TABLES:
-            part = PARTITION_COLUMN[name]
-            partitioned = f" PARTITIONED BY ({part})" if part else ""
-            spark.sql(f"CREATE TABLE {store.qualified(name)} ({_ddl(STORED[name])}) USING parquet{partitioned}")
+            parts = ", ".join(filter(None, (PARTITION_COLUMN[name], LOAD_ID)))
+            columns = f"{_ddl(STORED[name])}, {LOAD_ID} STRING"
+            spark.sql(f"CREATE TABLE {store.qualified(name)} ({columns}) USING parquet PARTITIONED BY ({parts})")
         spark.sql(f"CREATE TABLE IF NOT EXISTS {store.qualified('load_journal')} ({_ddl(JOURNAL_SCHEMA)}) USING parquet")
         return store
 
@@ -99,11 +102,11 @@ class Store:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.qualified(name))
 
-    def table(self, name: str) -> DataFrame:
-        """A stored table with its columns in the canonical order."""
+    def table(self, name: str, with_load: bool = False) -> DataFrame:
+        """A stored table with its columns in the canonical order, and on request the load that wrote each row."""
         schema = STORED.get(name)
         df = self.spark.table(self.qualified(name))
-        return df.select(*[f.name for f in schema.fields]) if schema else df
+        return df.select(*[f.name for f in schema.fields], *[LOAD_ID] * with_load) if schema else df
 
     @property
     def location(self) -> str:
@@ -113,21 +116,41 @@ class Store:
 
     # -- writes ---------------------------------------------------------------
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Append rows, matched to the table's columns by name."""
-        order = self.spark.table(self.qualified(name)).columns
-        rows.select(*order).write.insertInto(self.qualified(name))
+    def append(self, name: str, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add rows to one of the four tables, matched to its columns by name.
+
+        The rows become partitions of their load. Adding the same rows again
+        under the same `load_id` replaces those partitions, so a write that
+        stopped halfway, or was not recorded, can simply be repeated.
+        """
+        self.replace_partitions(name, rows.withColumn(LOAD_ID, F.lit(load_id or f"added_{uuid.uuid4().hex[:12]}")))
 
     def replace_partitions(self, name: str, rows: DataFrame) -> None:
         """Replace exactly the partitions that `rows` holds; others stay.
 
-        On an unpartitioned table this replaces the whole table. `rows` must not
-        be computed from the table itself; stage it first.
+        `rows` must not be computed from the table itself; stage it first.
         """
+        part = PARTITION_COLUMN.get(name)
+        # One task per partition value, or several for a large one, keeps the number of files low.
+        self._overwrite(name, rows.hint("rebalance", F.col(part)) if part else rows, "dynamic")
+
+    def replace_table(self, name: str, rows: DataFrame) -> None:
+        """Replace all rows of one of the four tables; `rows` must not be computed from the table itself."""
+        self._overwrite(name, rows.withColumn(LOAD_ID, F.lit(f"replaced_{uuid.uuid4().hex[:12]}")), "static")
+
+    def replace_partition(self, name: str, column: str, value: object, rows: DataFrame) -> None:
+        """Replace one named partition by `rows` (without its column), even if there are none."""
+        columns = [c for c in self.spark.table(self.qualified(name)).columns if c != column]
+        self.spark.sql(
+            f"INSERT OVERWRITE TABLE {self.qualified(name)} PARTITION ({column} = '{value}') SELECT * FROM {{rows}}",
+            rows=rows.select(*columns),
+        )
+
+    def _overwrite(self, name: str, rows: DataFrame, mode: str) -> None:
         order = self.spark.table(self.qualified(name)).columns
         key = "spark.sql.sources.partitionOverwriteMode"
         previous = self.spark.conf.get(key, None)
-        self.spark.conf.set(key, "dynamic")
+        self.spark.conf.set(key, mode)
         try:
             rows.select(*order).write.insertInto(self.qualified(name), overwrite=True)
         finally:
@@ -169,4 +192,4 @@ class Store:
 
     def record_step(self, load_id: str, step: str, detail: str = "") -> None:
         row = self.spark.createDataFrame([(load_id, step, detail)], "load_id string, step string, detail string")
-        self.append("load_journal", row.withColumn("recorded_at", F.current_timestamp()))
+        row.withColumn("recorded_at", F.current_timestamp()).write.insertInto(self.qualified("load_journal"))

@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +37,14 @@ def _batch_load_id(name: str, batch_id: int) -> str:
     return f"{name}_b{batch_id:08d}"
 
 
+def _is_written(spark: SparkSession, folder: str) -> bool:
+    try:
+        spark.read.parquet(folder)
+    except AnalysisException:
+        return False
+    return True
+
+
 def _start(
     spark: SparkSession,
     landing_dir: str,
@@ -78,7 +87,10 @@ def start_weekly_ingest(
     def load(batch: DataFrame, load_id: str) -> None:
         load_weekly(store, batch, load_id)
         if inserted_log and "log_inserted" not in store.journal_steps(load_id):
-            inserted_rows(store, "weekly", [load_id]).write.mode("append").parquet(inserted_log)
+            # One folder per micro-batch: a replay finds it and does not log the rows again.
+            folder = f"{inserted_log}/{load_id}"
+            if not _is_written(store.spark, folder):
+                inserted_rows(store, "weekly", [load_id]).write.parquet(folder)
             store.record_step(load_id, "log_inserted")
 
     return _start(store.spark, landing_dir, WEEKLY_FEED, checkpoint_dir, name, load, max_files_per_trigger, available_now)
@@ -133,7 +145,7 @@ def start_weekly_totals(
     store table `name`, as the partition of that batch id; replaying a batch
     replaces its own partition, so the table never double counts.
     """
-    rows = store.spark.readStream.schema(WEEKLY).parquet(inserted_log)
+    rows = store.spark.readStream.schema(WEEKLY).option("recursiveFileLookup", True).parquet(inserted_log)
     totals = rows.groupBy("collection_week").agg(
         F.count(F.lit(1)).alias("n_records"),
         sum0(ADULT_BEDS).alias("total_beds"),
