@@ -69,13 +69,13 @@ def measure_sentinel_counts(weekly_feed: DataFrame, measures: tuple[str, ...] =
     for m in measures:
         value = number(m)
         missing = is_missing(m)
-        number = ~missing & value.isNotNull() & ~F.isnan(value)
+        is_number = ~missing & value.isNotNull() & ~F.isnan(value)
         aggs += [
             _count_if(missing).alias(f"{m}__missing"),
-            _count_if(number & (value < 0)).alias(f"{m}__negative"),
-            _count_if(number & (value == 0)).alias(f"{m}__zero"),
-            _count_if(number & (value > 0)).alias(f"{m}__positive"),
-            _count_if(~missing & ~number).alias(f"{m}__unparseable"),
+            _count_if(is_number & (value < 0)).alias(f"{m}__negative"),
+            _count_if(is_number & (value == 0)).alias(f"{m}__zero"),
+            _count_if(is_number & (value > 0)).alias(f"{m}__positive"),
+            _count_if(~missing & ~is_number).alias(f"{m}__unparseable"),
         ]
     wide = weekly_feed.agg(*aggs)
     rows = F.array(
