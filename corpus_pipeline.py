@@ -17,7 +17,7 @@ from wardline.llm.tables import read_table, write_once
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents with one main language."""
+    """Keeps documents that have a language."""
     return language.keep_identified(docs, language.train_language_model(docs))
 
 

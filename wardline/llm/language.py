@@ -14,8 +14,6 @@ from wardline.llm.samples import bounded_sample
 UNKNOWN = "und"
 # Documents per language that the model is fitted on.
 TRAINING_DOCUMENTS = 400
-# Documents whose main language covers less of their words are rejected.
-MIN_SHARE = 0.4
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -65,6 +63,9 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents with one main language, all columns unchanged."""
-    scored = with_language(docs, model).where((F.col("language.lang_pred") != UNKNOWN) & (F.col("language.score") >= MIN_SHARE))
+    """The documents that have a language, all columns unchanged.
+
+    A low score is no reason to reject: lines common to texts of all languages lower it in good documents.
+    """
+    scored = with_language(docs, model).where(F.col("language.lang_pred") != UNKNOWN)
     return scored.select(*docs.columns)
