@@ -14,7 +14,9 @@ from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +29,16 @@ END_OF_TEXT = 0
 FAN_IN = 8
 # Distinct words whose ids a task remembers.
 REMEMBERED_WORDS = 1_000_000
+# Texts encoded together; each of their distinct words is looked up once.
+TEXTS_AT_ONCE = 1_000
 
 _SPECIAL = b"<|"
-_WORD_AND_SIGNS = re.compile(rb"(.*[a-z])([!-/:-@\[-`{-~]+)", re.DOTALL)
+# Letters whose case changes and normal forms are single letters again, as UTF-8: a-z and those of Latin-1.
+_LETTER = rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])"
+_LETTERS = re.compile(_LETTER + rb"+")
+_WORD_AND_SIGNS = re.compile(rb"(.*" + _LETTER + rb")([!-/:-@\[-`{-~]+)", re.DOTALL)
+# What the last token of a word ends with, in tokenizers that mark it.
+_WORD_END = "</w>"
 
 _PIECE = pa.struct(
     [("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())]
@@ -54,8 +63,27 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     known: dict[bytes, bytes] = {b"": b""}
     end = struct.pack("<I", END_OF_TEXT)
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+    ends_word[[k for token, k in vocabulary.items() if token.endswith(_WORD_END)]] = True
+
+    def learn_letters(words: list[bytes]) -> list[bytes]:
+        """Encode words of letters alone as one text, cut where a token ends a word. Returns those it could not tell apart."""
+        ids = np.array(tokenizer.encode(b" ".join(words).decode(), add_special_tokens=False).ids, "<u4")
+        ends = 4 * (np.flatnonzero(ends_word[ids]) + 1)
+        if len(ends) != len(words):
+            return words
+        data, start = ids.tobytes(), 0
+        for word, stop in zip(words, ends.tolist()):
+            known[word] = data[start:stop]
+            start = stop
+        return []
 
     def learn(words: list[bytes]) -> None:
+        letters = [w for w in words if _LETTERS.fullmatch(w)]
+        words = list(set(words).difference(letters))
+        for start in range(0, len(letters), 4096):
+            words += learn_letters(letters[start : start + 4096])
         for start in range(0, len(words), 4096):
             some = words[start : start + 4096]
             for word, found in zip(some, tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)):
@@ -66,13 +94,18 @@ def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
             known.clear()
             known[b""] = b""
         # Special tokens are case-sensitive, so texts that may hold one stay as they are.
-        parts = [(t if _SPECIAL in t else t.lower()).replace(b"\n", b" ").split(b" ") for t in texts]
-        new = set().union(*parts).difference(known)
+        plain = [(t if _SPECIAL in t else t.lower()).replace(b"\n", b" ") for t in texts]
+        words = pc.split_pattern(pa.array(plain, pa.large_binary()), b" ")
+        places = words.flatten().dictionary_encode()
+        distinct = places.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in known]
         split = {w: m.groups() for w in new if (m := _WORD_AND_SIGNS.fullmatch(w)) and _SPECIAL not in w}
-        learn(sorted(new.difference(split).union(*split.values()).difference(known)))
+        learn(list(set(new).difference(split).union(*split.values()).difference(known)))
         for word, (stem, signs) in split.items():
             known[word] = known[stem] + known[signs]
-        return [b"".join(map(known.__getitem__, words)) + end for words in parts]
+        ids = pa.array([known[w] for w in distinct], pa.large_binary()).take(places.indices)
+        joined = pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), pa.scalar(b"", pa.large_binary()))
+        return [found + end for found in joined.to_pylist()]
 
     return encode
 
@@ -148,8 +181,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         encode = word_encoder(tokenizer.value)
         pieces: list[dict] = []
         for batch in batches:
-            for start in range(0, len(batch), 250):
-                part = batch.slice(start, 250)
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                part = batch.slice(start, TEXTS_AT_ONCE)
                 texts = [t or b"" for t in part.column("text").cast(pa.binary()).to_pylist()]
                 for doc_id, tokens in zip(part.column("doc_id").to_pylist(), encode(texts)):
                     pieces += cut(doc_id, tokens, SEQUENCE_TOKENS)
