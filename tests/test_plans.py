@@ -64,3 +64,9 @@ def test_load_reads_only_the_batch_weeks_of_the_store(spark, sf_small):
     weeks = incremental.batch_weeks(lines)
     plan = _plan(incremental.classify_weekly_lines(lines, store.table("weekly"), weeks))
     assert "PartitionFilters: [collection_week" in plan and "INSET" in plan
+
+
+def test_integrity_check_reads_weekly_and_quality_once(spark, sf_small):
+    scans = [line for line in _plan(profiles.store_integrity_check(spark, sf_small)).splitlines() if "FileScan" in line]
+    assert sum("/weekly.parquet" in line for line in scans) == 1
+    assert sum("/quality.parquet" in line for line in scans) == 1

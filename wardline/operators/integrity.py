@@ -10,57 +10,67 @@ from pyspark.sql import functions as F
 from wardline.schemas import MEASURES
 
 
-def _check(name: str, frame: DataFrame, count_col: str = "violations") -> DataFrame:
-    return frame.select(F.lit(name).alias("check_name"), F.coalesce(F.col(count_col), F.lit(0)).cast("bigint").alias("violations"))
+def _checks(counts: DataFrame) -> DataFrame:
+    """One row for every column of a one-row table of counts; a null count is zero."""
+    rows = [
+        F.struct(F.lit(name).alias("check_name"), F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias("violations"))
+        for name in counts.columns
+    ]
+    return counts.select(F.inline(F.array(*rows)))
 
 
-def _repeated_keys(table: DataFrame, keys: list[str]) -> DataFrame:
-    return (
-        table.groupBy(*keys)
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.count_if(F.col("n") > 1).alias("violations"))
-    )
+def _repeated_keys(table: DataFrame, name: str) -> DataFrame:
+    per_key = table.groupBy("hospital_pk").agg(F.count(F.lit(1)).alias("n"))
+    return per_key.agg(F.count_if(F.col("n") > 1).alias(name))
 
 
 def store_integrity_check(hospital: DataFrame, weekly: DataFrame, quality: DataFrame, geo: DataFrame) -> DataFrame:
     """Eight rule checks, one row each, zero counts included.
 
-    The weekly checks share one aggregation by (hospital, week): it yields the
-    repeated keys, the negative and NaN row counts, and the per-hospital row
-    counts that the unknown-hospital check joins against the hospital keys.
+    `weekly` and `quality` are each read once. Weekly rows are reduced to one
+    row per hospital and week, then per hospital, before they meet the hospital
+    keys. A weekly row without a key belongs to no known hospital.
     """
     any_negative = reduce(lambda a, b: a | b, [F.coalesce(F.col(m) < 0, F.lit(False)) & ~F.isnan(m) for m in MEASURES])
     any_nan = reduce(lambda a, b: a | b, [F.isnan(m) for m in MEASURES])
-    per_key = weekly.groupBy("hospital_pk", "collection_week").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(any_negative).alias("n_negative"),
-        F.count_if(any_nan).alias("n_nan"),
+    per_hospital = (
+        weekly.groupBy("hospital_pk", "collection_week")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(any_negative).alias("n_negative"),
+            F.count_if(any_nan).alias("n_nan"),
+        )
+        .groupBy("hospital_pk")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("n_negative").alias("n_negative"),
+            F.sum("n_nan").alias("n_nan"),
+            F.count_if(F.col("n") > 1).alias("n_repeats"),
+        )
     )
-    weekly_checks = per_key.agg(
+    known = hospital.select("hospital_pk").distinct().withColumn("known", F.lit(True))
+    weekly_counts = per_hospital.join(known, "hospital_pk", "left").agg(
         F.sum("n_negative").alias("weekly_negative_measure"),
         F.sum("n_nan").alias("weekly_nan_measure"),
-        F.count_if(F.col("n") > 1).alias("weekly_key_repeats"),
-    )
-    unknown = (
-        per_key.groupBy("hospital_pk")
-        .agg(F.sum("n").alias("n"))
-        .join(hospital.select("hospital_pk"), "hospital_pk", "left_anti")
-        .agg(F.sum("n").alias("violations"))
+        F.sum("n_repeats").alias("weekly_key_repeats"),
+        F.sum(F.when(F.col("known").isNull(), F.col("n"))).alias("weekly_unknown_hospital"),
     )
-    out_of_range = quality.agg(
-        F.count_if(F.col("rating").isNotNull() & ~F.col("rating").between(0, 5)).alias("violations")
+    out_of_range = F.col("rating").isNotNull() & ~F.col("rating").between(0, 5)
+    quality_counts = (
+        quality.groupBy("hospital_pk", "date")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(out_of_range).alias("n_out_of_range"))
+        .agg(
+            F.count_if(F.col("n") > 1).alias("quality_key_repeats"),
+            F.sum("n_out_of_range").alias("rating_out_of_range"),
+        )
     )
     parts = [
-        _check("hospital_key_repeats", _repeated_keys(hospital, ["hospital_pk"])),
-        _check("geo_key_repeats", _repeated_keys(geo, ["hospital_pk"])),
-        _check("quality_key_repeats", _repeated_keys(quality, ["hospital_pk", "date"])),
-        _check("rating_out_of_range", out_of_range),
-        _check("weekly_negative_measure", weekly_checks, "weekly_negative_measure"),
-        _check("weekly_nan_measure", weekly_checks, "weekly_nan_measure"),
-        _check("weekly_key_repeats", weekly_checks, "weekly_key_repeats"),
-        _check("weekly_unknown_hospital", unknown),
+        _repeated_keys(hospital, "hospital_key_repeats"),
+        _repeated_keys(geo, "geo_key_repeats"),
+        quality_counts,
+        weekly_counts,
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, map(_checks, parts))
 
 
 def weekly_duplicate_keys(weekly: DataFrame) -> DataFrame:
