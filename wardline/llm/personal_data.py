@@ -3,7 +3,8 @@
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 format. The words before them form patterns. Patterns and the values seen after
 them make a graph whose scores are refined in rounds: a pattern is trusted as
-far as the values after it are, and a value as far as its patterns are. What
+far as the values after it are, and a value as far as its patterns are on
+average, so that a plain number that stands everywhere earns no trust. What
 follows a trusted pattern is an identifier, whatever its format. All of it runs
 as built-in column functions.
 """
@@ -30,6 +31,8 @@ ROUNDS = 3
 # A pattern counts as trusted from this score and this many distinct values on.
 MIN_SCORE = 0.8
 MIN_VALUES = 8
+# The least share of a trusted pattern's distinct values that must be of a known format.
+MIN_KNOWN = 0.5
 # Added to a pattern's number of values, so that few values give little trust.
 SMOOTHING = 1.0
 
@@ -106,20 +109,21 @@ def trusted_contexts(seen: DataFrame) -> DataFrame:
 
     Returns context and score. Every round takes the mean score of a
     context's values, then gives each value that is not of a known format the
-    chance that any of its contexts is right.
+    mean score of its contexts.
     """
     graph = write_once(seen.groupBy("context", "value").agg(F.max("known").alias("known")), "context-graph")
     scored = graph.withColumn("trust", F.col("known").cast("double"))
     contexts = None
     for _ in range(ROUNDS):
-        sums = scored.groupBy("context").agg(F.sum("trust").alias("trust"), F.count("*").alias("n_values"))
+        sums = scored.groupBy("context").agg(F.sum("trust").alias("trust"), F.count("*").alias("n_values"), F.count_if("known").alias("n_known"))
         contexts = write_once(sums.withColumn("score", F.expr(f"trust / (n_values + {SMOOTHING})")), "context-scores")
-        unknown = graph.where("not known").join(contexts.where("score > 0").select("context", "score"), "context")
-        values = unknown.groupBy("value").agg((1 - F.exp(F.sum(F.log1p(-F.col("score"))))).alias("trust"))
+        unknown = graph.where("not known").join(contexts.where("score > 0").select("context", "score"), "context", "left")
+        values = unknown.groupBy("value").agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("trust")).where("trust > 0")
         scored = graph.join(values, "value", "left").withColumn(
             "trust", F.when(F.col("known"), 1.0).otherwise(F.coalesce("trust", F.lit(0.0)))
         )
-    return contexts.where((F.col("score") >= MIN_SCORE) & (F.col("n_values") >= MIN_VALUES)).select("context", "score")
+    enough = (F.col("n_values") >= MIN_VALUES) & (F.col("n_known") >= MIN_KNOWN * F.col("n_values"))
+    return contexts.where((F.col("score") >= MIN_SCORE) & enough).select("context", "score")
 
 
 def personal_data(docs: DataFrame) -> DataFrame:
