@@ -75,33 +75,46 @@ def _last_words(before: Column) -> Column:
 
 
 def known_formats(docs: DataFrame) -> DataFrame:
-    """The matches of each format, and every word that could be an identifier with its context.
+    """The matches of each format, and everything that could be an identifier with its context.
 
     Returns doc_id, text_key, one array of spans (start, end) per format, and
-    tokens: start, end, value, context, and known (a known format starts in it).
+    tokens: start, end, value, context, and known. A token is a whole match of
+    a known format, blanks included, or else a word that no match touches.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     raw = docs.select(
         "doc_id", F.xxhash64("text").alias("text_key"), *(_places(text, r).alias(k) for k, r in FORMATS.items()), _places(text, _TOKEN).alias("tokens")
     )
 
-    def spans(kind: str) -> Column:
+    def matches(kind: str) -> Column:
         valid = F.filter(kind, lambda p: _valid(kind, p["value"]))
-        return F.transform(valid, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end")))
+        return F.transform(valid, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), p["value"].alias("value")))
 
-    found = raw.select("doc_id", "text_key", *(spans(k).alias(k) for k in FORMATS), "tokens")
+    found = raw.select("doc_id", "text_key", *(matches(k).alias(k) for k in FORMATS), "tokens")
     every = F.concat(*FORMATS)
 
-    def token(t: Column) -> Column:
-        starts = F.exists(every, lambda s: (s["start"] >= t["start"]) & (s["start"] < t["end"]))
+    def entry(place: Column, word: Column, known: bool) -> Column:
+        context = _last_words(word["before"])
+        return F.struct(place["start"].alias("start"), place["end"].alias("end"), place["value"].alias("value"), context.alias("context"), F.lit(known).alias("known"))
+
+    def entries(t: Column) -> Column:
+        starting = F.filter(every, lambda s: (s["start"] >= t["start"]) & (s["start"] < t["end"]))
         inside = F.exists(every, lambda s: (s["start"] < t["start"]) & (s["end"] > t["start"]))
-        return F.when(
-            ~inside,
-            F.struct(t["start"].alias("start"), t["end"].alias("end"), t["value"].alias("value"), _last_words(t["before"]).alias("context"), starts.alias("known")),
-        )
 
-    tokens = F.filter(F.transform("tokens", token), lambda t: t.isNotNull() & (t["context"] != ""))
-    return found.select("doc_id", "text_key", *FORMATS, tokens.alias("tokens"))
+        def outermost(matched: Column) -> Column:
+            """Without matches inside longer ones, such as the digits of a phone number that also pass as a card."""
+
+            def part_of(m: Column, o: Column) -> Column:
+                return (o["start"] <= m["start"]) & (o["end"] >= m["end"]) & (o["end"] - o["start"] > m["end"] - m["start"])
+
+            return F.filter(matched, lambda m: ~F.exists(matched, lambda o: part_of(m, o)))
+
+        known = F.transform(outermost(starting), lambda s: entry(s, t, True))
+        return F.when(inside, F.array()).when(F.size(starting) > 0, known).otherwise(F.array(entry(t, t, False)))
+
+    tokens = F.filter(F.flatten(F.transform("tokens", entries)), lambda t: t["context"] != "")
+    spans = (F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in FORMATS)
+    return found.withColumn("tokens", tokens).select("doc_id", "text_key", *spans, "tokens")
 
 
 def trusted_contexts(seen: DataFrame) -> DataFrame:
