@@ -17,8 +17,8 @@ from wardline.llm.tables import read_table, write_once
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps documents that have a language."""
-    return language.keep_identified(docs, language.train_language_model(docs))
+    """Keeps documents in any of the languages that the labels name."""
+    return language.keep_identified(docs, language.train_language_model(docs), language.train_letter_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

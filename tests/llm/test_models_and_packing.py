@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from wardline.llm import language, packing, quality_classifier, toxicity
@@ -25,6 +26,22 @@ def test_language_of_unseen_documents(spark, sf_small):
     assert all(0 <= r.score <= 1 for r in odd.values())
 
 
+def test_only_texts_in_learned_languages_stay(spark, sf_medium):
+    docs = read_table(spark, sf_medium, "documents").where("text is not null")
+    learned = docs.where("lang != 'fr'")
+    model, letters = language.train_language_model(learned), language.train_letter_model(learned)
+    kept = {r.lang: r.n for r in language.keep_identified(docs, model, letters).groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    given = {r.lang: r.n for r in docs.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    assert all(kept[k] >= 0.995 * given[k] for k in ("de", "en", "es")) and kept.get("fr", 0) < 0.1 * given["fr"]
+
+    # Made-up texts: one common line many times in a short text of another language, then letter noise.
+    lines = {r.lang: r.text for r in learned.where("length(text) between 200 and 600").groupBy("lang").agg(F.min("text").alias("text")).collect()}
+    rng = np.random.default_rng(1)
+    noise = " ".join("".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 7)) for _ in range(40))
+    odd = documents(spark, [f"{lines['en']}\n" * 50 + lines["de"], noise, f"{noise}\n" * 50, None, "12 34"])
+    assert [r.doc_id for r in language.keep_identified(odd, model, letters).collect()] == [1]
+
+
 def test_quality_of_unseen_documents(spark, sf_medium):
     stats = quality_classifier.with_statistics(read_table(spark, sf_medium, "documents"))
     labelled = stats.join(read_table(spark, sf_medium, "labels").select("doc_id", "quality"), "doc_id").cache()
