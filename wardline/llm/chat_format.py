@@ -127,7 +127,8 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     """Repaired and rendered conversations, one row per turn that was there or was put in.
 
     Takes conv_id, turn, role and text; other columns are ignored. Turns are
-    ordered by turn (nulls last), then role and text; exact repeats count once.
+    ordered by turn (nulls last), then role and text. A numbered turn
+    that is there twice counts once; equal turns without a number are all kept.
     A null or unknown role gets the cheapest one, a null text is empty.
 
     Returns conv_id, position (increasing within a conversation), turn (null
@@ -137,7 +138,9 @@ def repair_conversations(turns: DataFrame) -> DataFrame:
     """
     rows = turns.select("conv_id", F.col("turn").cast("double").alias("turn"), F.col("role").cast("string").alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     order = [F.asc_nulls_last(c) for c in ("conv_id", "turn", "role", "text")]
-    ranged = rows.distinct().repartitionByRange(*order).sortWithinPartitions(*order)
+    # Only a number tells that two equal rows are one turn.
+    single = rows.where("turn is not null").distinct().union(rows.where("turn is null"))
+    ranged = single.repartitionByRange(*order).sortWithinPartitions(*order)
     ranged = ranged.select("*", F.spark_partition_id().alias("part"), F.monotonically_increasing_id().alias("position"))
     stored = write_once(ranged, "turns")
     id_type = stored.schema["conv_id"].dataType.simpleString()
