@@ -1,10 +1,10 @@
-"""Benchmark passages in documents, found through a positional inverted index of their rarest words.
+"""Benchmark passages in documents, found through the places of their rarest words.
 
-Every run of WINDOW_WORDS benchmark words is searched by its rarest word. The
-index stores where those words stand in the documents, with the words around
-each place. A posting list is intersected with the lists of the neighbouring
-words at their offsets, until a phrase matches whole or not at all. All of it
-runs as built-in column functions.
+Every run of WINDOW_WORDS benchmark words is searched by its rarest word. Each
+place of such a word in a document comes with the words around it, which are
+compared with the words around it in the passage. No index is stored: each
+block of benchmark words reads all documents again. All of it runs as built-in
+column functions.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def rarest_words(tokens: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def postings(tokens: DataFrame, terms: list[str]) -> DataFrame:
-    """The positional index of some terms: one row per occurrence, and one empty row per document without any.
+    """The places of some terms: one row per occurrence, and one empty row per document without any.
 
     Columns doc_id, text_key, n_words, term, position, and around: the
     document's words around the position.
