@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import chat_format, decontamination, language, near_duplicates, packing, personal_data
-from wardline.llm import quality_classifier, quality_rules, secret_scan, toxicity
+from wardline.llm import phrases, piece_codec, quality_classifier, quality_rules, secret_scan, toxicity
 from wardline.llm.samples import in_fold
 from wardline.llm.tables import read_table, write_once
 
 TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,3 +120,20 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), os.path.join(folder, TOKENIZER))
     return pieces.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words most belong together, best first."""
+    return phrases.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of SentencePiece ids, with digests of the ids and of the text they decode to."""
+    model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL)
+    coded = piece_codec.with_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
