@@ -6,16 +6,20 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.llm.language_crf import REMEMBERED_WORDS, WORDS_AT_ONCE, Labeller, LanguageModel, fit, words
+from wardline.llm.batches import runs_of_text
+from wardline.llm.language_crf import REMEMBERED_WORDS, Labeller, LanguageModel, fit, words
 from wardline.llm.letters import LetterModel, fit_letters
 from wardline.llm.samples import bounded_sample
 
 UNKNOWN = "und"
 # Documents per language that the model is fitted on.
 TRAINING_DOCUMENTS = 400
+# Bytes of text whose words are held and labelled together.
+TEXT_AT_ONCE = 3 << 20
 # Codes such as keys and hashes. Their letters are of no language.
 _CODE = re.compile(r"\w*\d\w*")
 
@@ -58,22 +62,8 @@ class _Judge:
         return bool(several) and self._foreign(several) and self._foreign({w for w in words(_CODE.sub(" ", text)) if len(w) > 1})
 
 
-def _chunks(texts: list[list[str]]) -> Iterator[list[int]]:
-    """Positions of texts with words, in runs of about WORDS_AT_ONCE words."""
-    chunk, size = [], 0
-    for k, text in enumerate(texts):
-        if text:
-            chunk.append(k)
-            size += len(text)
-        if size > WORDS_AT_ONCE:
-            yield chunk
-            chunk, size = [], 0
-    if chunk:
-        yield chunk
-
-
-def with_language(docs: DataFrame, model: LanguageModel, letters: LetterModel | None = None) -> DataFrame:
-    """`docs` with a struct column `language`: lang_pred and score.
+def with_language(docs: DataFrame, model: LanguageModel, letters: LetterModel | None = None, name: str = "language") -> DataFrame:
+    """`docs` with a struct column, called `language` unless given a `name`: lang_pred and score.
 
     The prediction reads text alone. lang_pred is the language expected for
     most words and score the share of words expected in it. A null text, or one
@@ -88,16 +78,19 @@ def with_language(docs: DataFrame, model: LanguageModel, letters: LetterModel |
         judge = _Judge(letters) if letters else None
         for batch in batches:
             found = pd.DataFrame({"lang_pred": [UNKNOWN] * len(batch), "score": 0.0})
-            texts = [words(t) if names else [] for t in batch]
-            if judge:
-                texts = [[] if found and judge.foreign(t, found) else found for t, found in zip(batch, texts)]
-            for chunk in _chunks(texts):
-                shares = labeller.shares([texts[k] for k in chunk])
-                found.loc[chunk, "lang_pred"] = [names[k] for k in shares.argmax(axis=1)]
-                found.loc[chunk, "score"] = shares.max(axis=1).clip(0, 1)
+            for start, length in runs_of_text(pa.array(batch, pa.string()), TEXT_AT_ONCE):
+                texts = [words(t) if names else [] for t in batch[start : start + length]]
+                if judge:
+                    texts = [[] if own and judge.foreign(t, own) else own for t, own in zip(batch[start : start + length], texts)]
+                known = [k for k, own in enumerate(texts) if own]
+                if known:
+                    shares = labeller.shares([texts[k] for k in known])
+                    rows = [start + k for k in known]
+                    found.loc[rows, "lang_pred"] = [names[k] for k in shares.argmax(axis=1)]
+                    found.loc[rows, "score"] = shares.max(axis=1).clip(0, 1)
             yield found
 
-    return docs.withColumn("language", F.pandas_udf(predict, "lang_pred string, score double")("text"))
+    return docs.withColumn(name, F.pandas_udf(predict, "lang_pred string, score double")("text"))
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, letters: LetterModel) -> DataFrame:
@@ -105,5 +98,5 @@ def keep_identified(docs: DataFrame, model: LanguageModel, letters: LetterModel)
 
     A low score is no reason to reject: lines common to texts of all languages lower it in good documents.
     """
-    scored = with_language(docs, model, letters).where(F.col("language.lang_pred") != UNKNOWN)
-    return scored.select(*docs.columns)
+    own = "_identified_language"
+    return with_language(docs, model, letters, own).where(F.col(f"{own}.lang_pred") != UNKNOWN).drop(own)

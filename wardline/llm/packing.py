@@ -27,8 +27,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 # Partitions whose open bins meet in one partition of the next level.
 FAN_IN = 8
-# Distinct words whose ids a task remembers.
-REMEMBERED_WORDS = 1_000_000
+# Distinct words whose ids a worker process remembers, at about 200 bytes each.
+REMEMBERED_WORDS = 400_000
 # Texts encoded together; each of their distinct words is looked up once.
 TEXTS_AT_ONCE = 1_000
 
