@@ -19,9 +19,8 @@ SEQUENCE_WORDS = 32
 PASSES = 40
 LEARNING_RATE = 0.15
 RIDGE = 1e-4
-# Words whose scores a task remembers, and words labelled at once; both bound memory.
+# Words whose scores a task remembers.
 REMEMBERED_WORDS = 400_000
-WORDS_AT_ONCE = 500_000
 
 
 def words(text: str | None) -> list[str]:

@@ -13,7 +13,7 @@ is counted too, and dropped afterwards.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -34,11 +34,12 @@ COVERED_PERCENT = 80
 SCORE_UNIT = 2_000_000
 
 # Bytes of text that are split into words together.
-TEXT_AT_ONCE = 2 << 20
-# Phrases that a task counts before it passes them on.
-PHRASES_AT_ONCE = 4 << 20
+TEXT_AT_ONCE = 1 << 20
+# Phrases that a task counts before it passes them on, as hashes and as texts.
+PHRASES_AT_ONCE = 3 << 20
+TEXTS_AT_ONCE = 150_000
 # Bytes of text per hash partition; the summary of one takes about as much memory.
-TEXT_PER_PARTITION = 16 << 20
+TEXT_PER_PARTITION = 8 << 20
 # Bits per surviving phrase, and the bit field's largest size: 128 MB.
 BITS_PER_PHRASE = 32
 MAX_BITS = 1 << 30
@@ -271,23 +272,25 @@ def _bit_field(size: int):
 
 
 def _count_survivors(shared, bits: int, size: int):
-    """Exact counts of the phrases whose bit is set: lang, phrase, words, count. Words 0 counts all words."""
+    """Counts of the phrases whose bit is set, as one row per hash partition: part, keys, counts.
 
-    def rows(found: Counter, names: list[str]) -> pa.RecordBatch:
-        keys = list(found)
+    A key is the language, a line end and the phrase. Without a phrase it counts all words of the language.
+    """
+
+    def rows(found: dict[int, Counter]) -> pa.RecordBatch:
         columns = [
-            pa.array([names[k[0]] for k in keys], pa.string()),
-            pa.array([k[1] for k in keys], pa.binary()).cast(pa.string()),
-            pa.array([k[2] for k in keys], pa.int32()),
-            pa.array([found[k] for k in keys], pa.int64()),
+            pa.array(list(found), pa.int32()),
+            pa.array([list(own) for own in found.values()], pa.list_(pa.binary())),
+            pa.array([list(own.values()) for own in found.values()], pa.list_(pa.int64())),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "count"])
+        return pa.RecordBatch.from_arrays(columns, ["part", "keys", "counts"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        field, names, found = np.frombuffer(shared.value, np.uint8), [], Counter()
+        field, names, found = np.frombuffer(shared.value, np.uint8), [], defaultdict(Counter)
         for words in _word_batches(batches, names):
+            prefixes = [name.encode() + b"\n" for name in names]
             for language, n in enumerate(np.bincount(words.language).tolist()):
-                found[language, b"", 0] += n
+                found[0][prefixes[language]] += n
             for n, (keys, whole) in enumerate(words.phrases):
                 part = (keys >> np.uint64(64 - bits)) if bits else np.zeros(len(keys), np.uint64)
                 bit = part * np.uint64(size) + _places(keys & _LOW, size)
@@ -296,22 +299,39 @@ def _count_survivors(shared, bits: int, size: int):
                 same = keys[kept][order]
                 first = np.flatnonzero(np.append(True, same[1:] != same[:-1])) if len(same) else np.empty(0, np.int64)
                 at = kept[order[first]]
-                spans = zip(words.language[at].tolist(), words.starts[at].tolist(), words.ends[at + n].tolist(), np.diff(first, append=len(same)).tolist())
-                for language, start, end, times in spans:
-                    found[language, b" ".join(words.data[start:end].split()), n + 1] += times
-            if len(found) > 200_000:
-                yield rows(found, names)
-                found = Counter()
-        yield rows(found, names)
+                spans = (part[at], words.language[at], words.starts[at], words.ends[at + n], np.diff(first, append=len(same)))
+                for own, language, start, end, times in zip(*(column.tolist() for column in spans)):
+                    found[own][prefixes[language] + b" ".join(words.data[start:end].split())] += times
+            if sum(map(len, found.values())) > TEXTS_AT_ONCE:
+                yield rows(found)
+                found = defaultdict(Counter)
+        if found:
+            yield rows(found)
 
     return count
 
 
+def _frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The summed counts of one hash partition: all frequent phrases, and words per language without a phrase."""
+    sums = None
+    for batch in batches:
+        counted = pa.table({"key": batch.column("keys").flatten(), "count_sum": batch.column("counts").flatten()})
+        both = counted if sums is None else pa.concat_tables([sums.select(counted.column_names), counted])
+        sums = both.group_by("key").aggregate([("count_sum", "sum")]).rename_columns({"count_sum_sum": "count_sum"})
+    if sums is None:
+        return
+    keys, counts = sums.column("key").to_pylist(), sums.column("count_sum").to_pylist()
+    found = [(*key.decode().rsplit("\n", 1), n) for key, n in zip(keys, counts) if n >= MIN_COUNT or key.endswith(b"\n")]
+    words = [phrase.count(" ") + 1 if phrase else 0 for _, phrase, _ in found]
+    columns = [pa.array(c, kind) for c, kind in zip(list(zip(*found)) or [[]] * 3, (pa.string(), pa.string(), pa.int64()))]
+    yield pa.RecordBatch.from_arrays([*columns, pa.array(words, pa.int32())], ["lang", "phrase", "count", "words"])
+
+
 def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Exact counts of all phrases of 1 to MAX_WORDS words that a language holds MIN_COUNT times or more.
 
     Takes text and lang; a null text is empty and a null lang UNKNOWN. Returns
-    (lang, phrase, words, count) and every language's number of words (lang, n).
+    (lang, phrase, count, words) and every language's number of words (lang, n).
     """
     spark = docs.sparkSession
     texts = docs.select(
@@ -324,7 +344,7 @@ def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     capacity = (MAX_WORDS * (size // 2 + 1) // MIN_COUNT >> bits) + 1
 
     counted = texts.mapInArrow(_count_hashes(bits), "part int, once binary, often binary, counts binary")
-    met = counted.repartition(1 << bits, "part").sortWithinPartitions("part")
+    met = counted.repartitionById(1 << bits, "part").sortWithinPartitions("part")
     survivors = write_once(met.mapInArrow(_survivors(capacity), "part int, keys binary"), "phrase-survivors")
     kept = (survivors.agg(F.sum(F.octet_length("keys"))).first()[0] or 0) // 4
     wanted = min(MAX_BITS, max(1 << 16, 1 << (kept * BITS_PER_PHRASE).bit_length()))
@@ -332,9 +352,9 @@ def phrase_counts(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = {r.part: bytes(r.field) for r in survivors.mapInArrow(_bit_field(size), "part int, field binary").toLocalIterator()}
     field = spark.sparkContext.broadcast(b"".join(fields.get(k, bytes(size // 8)) for k in range(1 << bits)))
 
-    exact = texts.mapInArrow(_count_survivors(field, bits, size), "lang string, phrase string, words int, count long")
-    sums = exact.groupBy("lang", "phrase", "words").agg(F.sum("count").alias("count"))
-    sums = write_once(sums.where(f"count >= {MIN_COUNT} or words = 0"), "phrase-counts")
+    exact = texts.mapInArrow(_count_survivors(field, bits, size), "part int, keys array<binary>, counts array<long>")
+    sums = exact.repartitionById(1 << bits, "part").mapInArrow(_frequent, "lang string, phrase string, count long, words int")
+    sums = write_once(sums, "phrase-counts")
     return sums.where("words > 0"), sums.where("words = 0").select("lang", F.col("count").alias("n"))
 
 

@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from wardline.llm.batches import runs_of_text
 
 # Bytes of text encoded together.
-TEXT_AT_ONCE = 4 << 20
+TEXT_AT_ONCE = 2 << 20
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 
 _BLANK = "▁"
 _NO_PAIR = np.iinfo(np.int32).max
@@ -232,21 +232,18 @@ def piece_functions(docs: DataFrame, model_path: str) -> tuple:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model.value)
         for batch in batches:
-            parts = [pa.array([], pa.list_(pa.int32()))]
             for start, length in runs_of_text(batch, TEXT_AT_ONCE):
                 texts = batch.slice(start, length).cast(pa.binary()).to_pylist()
                 ids = codec.encode([t or b"" for t in texts])
                 offsets = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-                parts.append(pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4"))))
-            yield pa.concat_arrays(parts)
+                yield pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(model.value)
         for batch in batches:
             full = pc.fill_null(batch, pa.scalar([], batch.type)) if batch.null_count else batch
-            rows = TEXT_AT_ONCE // 16
-            parts = [full.slice(start, length) for start, length in _runs_of_ids(full, rows)]
-            yield pa.concat_arrays([pa.array([], pa.string()), *(pa.array(codec.decode(_compact(p)), pa.string()) for p in parts)])
+            for start, length in _runs_of_ids(full, TEXT_AT_ONCE // 4):
+                yield pa.array(codec.decode(_compact(full.slice(start, length))), pa.string())
 
     return F.arrow_udf(encode, "array<int>"), F.arrow_udf(decode, "string")
 
