@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm.components import connected_components
+from wardline.llm.key_filter import may_hold
 from wardline.llm.signature_tree import spanning_links
 from wardline.llm.tables import write_once
 
@@ -190,7 +191,8 @@ def jaccard_groups(docs: DataFrame) -> DataFrame:
     # One text stands for each set, so hashes are made again only for members of families.
     chosen = members.select("set_id", F.col("doc_id").alias("chosen_id"), F.col("text_key").alias("chosen_key"))
     same_row = F.expr("doc_id <=> chosen_id and text_key = chosen_key")
-    texts = rows.join(chosen, same_row).select("set_id", "text").dropDuplicates(["set_id"])
+    wanted = may_hold(chosen.select(F.xxhash64("chosen_id", "chosen_key")))
+    texts = rows.where(wanted(F.xxhash64("doc_id", "text_key"))).join(chosen, same_row).select("set_id", "text").dropDuplicates(["set_id"])
     sets = texts.mapInArrow(_sets, "set_id long, shingles binary")
     compared = _comparisons(members).select("task", "side", "set_id").join(sets, "set_id")
     links = compared.groupBy("task").applyInArrow(_links, "a long, b long")
@@ -210,12 +212,15 @@ def keep_one_per_group(docs: DataFrame) -> DataFrame:
     Of each group the row with the smallest doc_id stays (null ids last, then
     by a hash of the text). Rows without words stay.
     """
-    groups = jaccard_groups(docs)
+    groups = write_once(jaccard_groups(docs).where("group_id is not null").select("doc_id", "text_key", "group_id"), "groups")
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    first = groups.where("group_id is not null").groupBy("group_id").agg(F.min(order).alias("first"))
+    first = groups.groupBy("group_id").agg(F.min(order).alias("first"), F.count("*").alias("size"))
     kept = first.select(F.col("first.doc_id").alias("_kept_id"), F.col("first.text_key").alias("_kept_key"))
+    # Rows that are alone in their group stay without being moved.
+    several = groups.join(first.where("size > 1"), "group_id", "left_semi").select(F.xxhash64("doc_id", "text_key"))
     keyed = docs.withColumn("_text_key", F.xxhash64("text"))
     with_words = F.coalesce(F.col("text"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    keyed = keyed.withColumn("_in_question", with_words & may_hold(several)(F.xxhash64(F.col("doc_id").cast("long"), "_text_key")))
     same_row = F.expr("doc_id <=> _kept_id and _text_key = _kept_key")
-    unique = keyed.where(with_words).join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return unique.union(keyed.where(~with_words)).drop("_text_key")
+    unique = keyed.where("_in_question").join(kept, same_row, "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return unique.union(keyed.where("not _in_question")).drop("_text_key", "_in_question")
