@@ -38,8 +38,10 @@ def test_weekly_csv_round_trip(spark):
     _write(os.path.join(other, "2022-10-14-hhs-data.csv"), WEEKLY_HEADER[::-1], [r[::-1] for r in WEEKLY_ROWS[:1]])
     df = read_weekly_csv(spark, [folder, other])
     rows = sorted(df.collect(), key=lambda r: (r.feed_file, r.line_no))
-    assert [r.feed_file for r in rows] == ["2022-10-07-hhs-data.csv"] * 3 + ["2022-10-14-hhs-data.csv"]
-    first_file = [r for r in rows if r.feed_file.startswith("2022-10-07")]
+    rows.sort(key=lambda r: (os.path.basename(r.feed_file), r.line_no))
+    paths = [os.path.join(folder, "2022-10-07-hhs-data.csv")] * 3 + [os.path.join(other, "2022-10-14-hhs-data.csv")]
+    assert all(r.feed_file.startswith("file:") and r.feed_file.endswith(p) for r, p in zip(rows, paths, strict=True))
+    first_file = rows[:3]
     assert [r.line_no for r in first_file] == sorted(r.line_no for r in first_file)
     assert [r.hospital_pk for r in first_file] == ["010001", "010002", None]
     assert first_file[1].geocoded_hospital_address == "NA"

@@ -66,8 +66,8 @@ def parse_feed_date(c: Column | str, formats: Sequence[str] = FEED_DATE_FORMATS)
 
 
 def file_date(feed_file: Column | str) -> Column:
-    """The `yyyy-MM-dd` date that starts a weekly feed file name."""
-    return F.try_to_date(F.substring(col(feed_file), 1, 10), "yyyy-MM-dd")
+    """The `yyyy-MM-dd` date that starts a weekly feed file name; folders before the name are ignored."""
+    return F.try_to_date(F.substring(F.substring_index(col(feed_file), "/", -1), 1, 10), "yyyy-MM-dd")
 
 
 def snapshot_day(c: Column | str) -> Column:

@@ -1,4 +1,4 @@
-"""Hospital attributes from the quality snapshots: drift from what is stored, and an upsert.
+"""Hospital attributes from the quality snapshots: drift from what is stored, an upsert, and their history.
 
 The insert-only load never changes a stored hospital. These two operators
 show what that leaves behind and offer the alternative: take each facility's
@@ -7,7 +7,7 @@ latest snapshot line (latest snapshot date, then smallest line number).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.parse import is_bad_int, is_missing, na_to_null, snapshot_day
@@ -85,3 +85,30 @@ def merge_hospital_attributes(hospital: DataFrame, quality_feed: DataFrame) -> D
         "hospital_pk",
         *[F.when(take_feed, F.col(f"new_{c}")).otherwise(F.col(c)).alias(c) for c in _STORED_COLUMNS[1:]],
     )
+
+
+def hospital_history(quality_feed: DataFrame) -> DataFrame:
+    """Every version of each facility's attributes, with the snapshot dates between which it held.
+
+    Of a facility's valid lines in a snapshot the first counts. Neighbouring
+    snapshots that agree in all attributes form one version; attributes that
+    return after a change start a new one, and a snapshot without the facility
+    changes nothing. The last version has no `valid_to`. A facility has one row
+    per snapshot here, so the windows stay small.
+    """
+    attributes = F.struct(*hospital_columns()[1:])
+    lines = quality_feed.where(~is_missing("facility_id") & ~is_bad_int("zip_code")).select(
+        na_to_null("facility_id").alias("hospital_pk"),
+        snapshot_day("snapshot_date").alias("date"),
+        F.struct("line_no", "feed_file").alias("place"),
+        attributes.alias("line"),
+    )
+    snapshots = lines.groupBy("hospital_pk", "date").agg(F.min_by("line", "place").alias("line"))
+    in_time = Window.partitionBy("hospital_pk").orderBy("date")
+    changes = snapshots.withColumn("changed", ~F.col("line").eqNullSafe(F.lag("line").over(in_time)))
+    versions = changes.withColumn("version", F.count_if("changed").over(in_time))
+    held = versions.groupBy("hospital_pk", "version").agg(
+        F.min("date").alias("valid_from"), F.count("*").alias("n_snapshots"), F.min_by("line", "date").alias("line")
+    )
+    valid_to = F.lead("valid_from").over(Window.partitionBy("hospital_pk").orderBy("version"))
+    return held.select("hospital_pk", "valid_from", valid_to.alias("valid_to"), "n_snapshots", "line.*")

@@ -18,7 +18,9 @@ and equi-joins on the key, so it partitions by key; per-key and per-file
 reductions happen before any join, so a hot key costs one row per file.
 
 A file's place in the order is `load_order`, a number given by the feed date
-(from the weekly file name, or the snapshot date), then the file name.
+(from the weekly file name, or the snapshot date), then the file name. Where
+files of one load arrive in several batches, the order is a text that sorts the
+same way, and `taken` names the file that each key came from so far.
 """
 
 from __future__ import annotations
@@ -96,10 +98,13 @@ def _status(stored: Column, inserted_by: Column, order: Column, reject_reason: C
 
 
 def _key_history(
-    candidates: DataFrame, keys: Sequence[str], ok: str, stored_keys: DataFrame
+    candidates: DataFrame, keys: Sequence[str], ok: str, stored_keys: DataFrame, taken: DataFrame | None = None
 ) -> DataFrame:
-    """Per key: whether it was stored before the batch, and the first file that inserts it."""
-    inserted_by = candidates.where(F.col(ok)).groupBy(*keys).agg(F.min("load_order").alias("inserted_by"))
+    """Per key: whether it was stored before the load, and the first file that inserts it."""
+    able = candidates.where(F.col(ok)).select(*keys, "load_order")
+    if taken is not None:
+        able = able.unionByName(taken.select(*keys, "load_order"))
+    inserted_by = able.groupBy(*keys).agg(F.min("load_order").alias("inserted_by"))
     known = stored_keys.select(*keys).distinct().withColumn("stored", F.lit(True))
     return inserted_by.join(known, list(keys), "full")
 
@@ -113,14 +118,14 @@ def first_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _classify_first_lines(
-    lines: DataFrame, keys: Sequence[str], reject_reason: Column, stored_keys: DataFrame
+    lines: DataFrame, keys: Sequence[str], reject_reason: Column, stored_keys: DataFrame, taken: DataFrame | None
 ) -> DataFrame:
     """First lines per (file, key) with a status; later lines of the key in the file are counted in
     `n_lines` and are duplicates."""
     firsts = first_lines(lines.withColumn("reject_reason", reject_reason), keys).withColumn(
         "ok", F.col("reject_reason").isNull()
     )
-    history = _key_history(firsts, keys, "ok", stored_keys)
+    history = _key_history(firsts, keys, "ok", stored_keys, taken)
     joined = firsts.join(history, list(keys), "left")
     status, reason = _status(F.col("stored"), F.col("inserted_by"), F.col("load_order"), F.col("reject_reason"))
     return joined.withColumn("status", status).withColumn("reason", reason).drop(
@@ -137,10 +142,11 @@ def _keyless(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 # -- weekly feed -> weekly and geo -------------------------------------------------
 
 
-def weekly_lines(weekly_feed: DataFrame) -> DataFrame:
-    """Weekly feed lines parsed once for both target tables, with their file's load order."""
+def weekly_lines(weekly_feed: DataFrame, load_order: Column | None = None) -> DataFrame:
+    """Weekly feed lines parsed once for both target tables, with their file's load order (numbered here if not given)."""
     require_columns(weekly_feed, WEEKLY_FEED_REQUIRED)
-    return with_weekly_load_order(weekly_feed).select(
+    ordered = with_weekly_load_order(weekly_feed) if load_order is None else weekly_feed.withColumn("load_order", load_order)
+    return ordered.select(
         "feed_file",
         "line_no",
         "load_order",
@@ -168,7 +174,9 @@ def batch_weeks(lines: DataFrame) -> list:
     return sorted(r.collection_week for r in weeks.collect())
 
 
-def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame, weeks: list | None = None) -> DataFrame:
+def classify_weekly_lines(
+    lines: DataFrame, stored_weekly: DataFrame, weeks: list | None = None, taken: DataFrame | None = None
+) -> DataFrame:
     """Every parsed weekly line (`weekly_lines`) with its load status for the weekly table.
 
     Stored keys are read only for the weeks the batch carries. Given the
@@ -180,10 +188,11 @@ def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame, weeks: lis
     keyed = lines.where(F.col("hospital_pk").isNotNull() & F.col("collection_week").isNotNull())
     if weeks is not None:
         stored_keys = stored_weekly.where(F.col("collection_week").isin(weeks)).select(*keys)
+        taken = taken.where(F.col("collection_week").isin(weeks)) if taken is not None else None
     else:
         distinct_weeks = keyed.select("collection_week").distinct()
         stored_keys = stored_weekly.join(F.broadcast(distinct_weeks), "collection_week", "left_semi").select(*keys)
-    history = _key_history(keyed.withColumn("ok", ~F.col("bad_measure")), keys, "ok", stored_keys)
+    history = _key_history(keyed.withColumn("ok", ~F.col("bad_measure")), keys, "ok", stored_keys, taken)
     joined = lines.join(history, keys, "left")
     key_reason = F.when(F.col("hospital_pk").isNull(), F.lit(MISSING_KEY)).when(
         F.col("collection_week").isNull(), F.lit(BAD_WEEK)
@@ -194,6 +203,7 @@ def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame, weeks: lis
     return joined.select(
         "feed_file",
         "line_no",
+        "load_order",
         "hospital_pk",
         "collection_week",
         *MEASURES,
@@ -203,7 +213,7 @@ def classify_weekly_lines(lines: DataFrame, stored_weekly: DataFrame, weeks: lis
     )
 
 
-def classify_geo_lines(lines: DataFrame, stored_geo: DataFrame) -> DataFrame:
+def classify_geo_lines(lines: DataFrame, stored_geo: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Parsed weekly lines (`weekly_lines`) that count for the geo table, with their load status.
 
     Lines without a key are rejected; of the rest, only a hospital's first line
@@ -216,18 +226,20 @@ def classify_geo_lines(lines: DataFrame, stored_geo: DataFrame) -> DataFrame:
         keys,
         F.when(F.col("bad_fips"), F.lit(BAD_FIPS)),
         stored_geo.select(*keys),
+        taken,
     ).withColumn("n_lines", F.lit(1).cast("bigint"))
-    columns = ["feed_file", "line_no", "hospital_pk", "fips_code", "geocode", "status", "reason", "n_lines", "raw"]
+    columns = ["feed_file", "line_no", "load_order", "hospital_pk", "fips_code", "geocode", "status", "reason", "n_lines", "raw"]
     return firsts.select(*columns).unionByName(_keyless(lines, keys).select(*columns))
 
 
 # -- quality feed -> hospital and quality -----------------------------------------
 
 
-def quality_lines(quality_feed: DataFrame) -> DataFrame:
-    """Snapshot lines parsed once for both target tables, with their file's load order."""
+def quality_lines(quality_feed: DataFrame, load_order: Column | None = None) -> DataFrame:
+    """Snapshot lines parsed once for both target tables, with their file's load order (numbered here if not given)."""
     require_columns(quality_feed, QUALITY_FEED_REQUIRED)
-    return with_quality_load_order(quality_feed).select(
+    ordered = with_quality_load_order(quality_feed) if load_order is None else quality_feed.withColumn("load_order", load_order)
+    return ordered.select(
         "feed_file",
         "line_no",
         "load_order",
@@ -246,7 +258,7 @@ _HOSPITAL_FIELDS = (
 )
 
 
-def classify_hospital_lines(lines: DataFrame, stored_hospital: DataFrame) -> DataFrame:
+def classify_hospital_lines(lines: DataFrame, stored_hospital: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Parsed snapshot lines (`quality_lines`) with their load status for the hospital table.
 
     One row per keyless line and per facility's first line in a file; `n_lines`
@@ -258,14 +270,15 @@ def classify_hospital_lines(lines: DataFrame, stored_hospital: DataFrame) -> Dat
         keys,
         F.when(F.col("bad_zip"), F.lit(BAD_ZIP)),
         stored_hospital.select(*keys),
+        taken,
     )
     columns = [
-        "feed_file", "line_no", "date", *_HOSPITAL_FIELDS, "status", "reason", "n_lines", "raw",
+        "feed_file", "line_no", "load_order", "date", *_HOSPITAL_FIELDS, "status", "reason", "n_lines", "raw",
     ]
     return firsts.select(*columns).unionByName(_keyless(lines, keys).select(*columns))
 
 
-def classify_quality_lines(lines: DataFrame, stored_quality: DataFrame) -> DataFrame:
+def classify_quality_lines(lines: DataFrame, stored_quality: DataFrame, taken: DataFrame | None = None) -> DataFrame:
     """Parsed snapshot lines (`quality_lines`) with their load status for the quality table, keyed by
     facility and snapshot date."""
     keys = ["hospital_pk", "date"]
@@ -274,8 +287,9 @@ def classify_quality_lines(lines: DataFrame, stored_quality: DataFrame) -> DataF
         keys,
         F.when(F.col("bad_rating"), F.lit(BAD_RATING)),
         stored_quality.select(*keys),
+        taken,
     )
-    columns = ["feed_file", "line_no", "hospital_pk", "date", "rating", "status", "reason", "n_lines", "raw"]
+    columns = ["feed_file", "line_no", "load_order", "hospital_pk", "date", "rating", "status", "reason", "n_lines", "raw"]
     return firsts.select(*columns).unionByName(_keyless(lines, ["hospital_pk"]).select(*columns))
 
 

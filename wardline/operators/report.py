@@ -229,14 +229,15 @@ def utilization_by_type(window: DataFrame, hospital: DataFrame) -> DataFrame:
     ).orderBy("collection_week", F.col("hospital_type").asc_nulls_last())
 
 
-def covid_row_change(enriched: DataFrame) -> DataFrame:
+def covid_row_change(enriched: DataFrame, numbered: bool = True) -> DataFrame:
     """Rounded change in COVID beds from the previous row of the same state.
 
     Rows of a state are ordered by week, hospital and COVID beds (nulls last);
     the change compares adjacent rows, not weekly totals, and is null on a
     state's first row or when either value is missing. The ordering runs as a
     distributed sort (see `ordered_neighbours`), so a state with a large share
-    of the rows does not land in a single task.
+    of the rows does not land in a single task. Where only the changes matter,
+    `numbered` may be off: `row_in_state` then counts rows of all states.
     """
     rows = enriched.select("state", "hospital_pk", "collection_week", nan_to_null(COVID_BEDS).alias("covid_beds"))
     ordered = ordered_neighbours(
@@ -246,6 +247,7 @@ def covid_row_change(enriched: DataFrame) -> DataFrame:
         "covid_beds",
         position_col="row_in_state",
         previous_col="previous_covid_beds",
+        within_group=numbered,
     )
     return ordered.select(
         "state",

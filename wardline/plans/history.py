@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import history
-from wardline.plans.sql_text import nan_null
+from wardline.operators import history, hospitals, locations, rolling_report
+from wardline.plans.sql_text import bad_integer, integer, missing, na_null, nan_null
 from wardline.sources.tables import TableSet
 
 
@@ -72,13 +72,30 @@ def rolling_top_states_by_increase(spark: SparkSession, tables_dir: str) -> Data
     return history.rolling_top_states_by_increase(t.weekly, t.hospital)
 
 
+def rolling_report_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All seven report sections for every possible end date, one row per value."""
+    t = TableSet(spark, tables_dir)
+    return rolling_report.rolling_report_sections(t.weekly, t.hospital, t.quality)
+
+
+def hospital_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each facility's attributes over the quality snapshots."""
+    return hospitals.hospital_history(TableSet(spark, tables_dir).quality_feed)
+
+
+def nearest_free_icu(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each week and hospital with a full ICU, the nearest one with free ICU beds."""
+    t = TableSet(spark, tables_dir)
+    return locations.nearest_free_icu(t.weekly, t.geo)
+
+
 _BEDS = nan_null("w.all_adult_hospital_beds_7_day_avg")
 _USED = nan_null("w.all_adult_hospital_inpatient_bed_occupied_7_day_coverage")
 _COVID = nan_null("w.inpatient_beds_used_covid_7_day_avg")
 
 BED_UTILIZATION_ROWS_SQL = f"""
 SELECT w.hospital_pk, w.collection_week,
-  CASE WHEN {_BEDS} <> 0 THEN 100 * {_USED} / {_BEDS} END AS hospital_utilization
+  CASE WHEN {_BEDS} <> 0 THEN {_USED} / {_BEDS} * 100 END AS hospital_utilization
 FROM weekly w
 """
 
@@ -172,3 +189,45 @@ SELECT state, collection_week, CAST(count(u) AS BIGINT) AS n_rows,
   count(*) FILTER (WHERE u > 100) / nullif(count(u), 0) AS over_share
 FROM r GROUP BY state, collection_week
 """
+
+_ATTRIBUTES = ("hospital_name", "address", "city", "state", "zip_code", "county", "hospital_type", "emergency_services")
+
+HOSPITAL_HISTORY_SQL = f"""
+WITH lines AS (
+  SELECT {na_null('facility_id')} AS hospital_pk, CAST(snapshot_date AS DATE) AS d, {na_null('facility_name')} AS hospital_name,
+    {na_null('address')} AS address, {na_null('city')} AS city, {na_null('state')} AS state, {integer(na_null('zip_code'))} AS zip_code,
+    {na_null('county_name')} AS county, {na_null('hospital_type')} AS hospital_type,
+    coalesce(emergency_services = 'Yes', false) AS emergency_services
+  FROM quality_feed WHERE NOT {missing('facility_id')} AND NOT {bad_integer('zip_code')}
+  QUALIFY row_number() OVER (PARTITION BY {na_null('facility_id')}, snapshot_date ORDER BY line_no, feed_file) = 1
+),
+marked AS (
+  SELECT *, row_number() OVER (PARTITION BY hospital_pk ORDER BY d)
+    - row_number() OVER (PARTITION BY hospital_pk, {", ".join(_ATTRIBUTES)} ORDER BY d) AS run
+  FROM lines
+)
+SELECT hospital_pk, min(d) AS valid_from, lead(min(d)) OVER (PARTITION BY hospital_pk ORDER BY min(d)) AS valid_to,
+  CAST(count(*) AS BIGINT) AS n_snapshots, {", ".join(_ATTRIBUTES)}
+FROM marked GROUP BY hospital_pk, run, {", ".join(_ATTRIBUTES)}
+"""
+
+_TOTAL_ICU, _USED_ICU = nan_null("total_icu_beds_7_day_avg"), nan_null("icu_beds_used_7_day_avg")
+
+NEAREST_FREE_ICU_SQL = f"""
+WITH places AS (
+  SELECT hospital_pk, radians(CAST(split_part(p, ' ', 1) AS DOUBLE)) AS lon, radians(CAST(split_part(p, ' ', 2) AS DOUBLE)) AS lat
+  FROM (SELECT hospital_pk, regexp_extract(geocode, 'POINT \\((.*)\\)', 1) AS p FROM geo) g WHERE p <> ''
+),
+icu AS (
+  SELECT collection_week, hospital_pk, bool_and({_USED_ICU} >= {_TOTAL_ICU}) AS is_full, bool_and({_USED_ICU} < {_TOTAL_ICU}) AS is_free
+  FROM weekly WHERE {_TOTAL_ICU} > 0 AND {_USED_ICU} IS NOT NULL GROUP BY ALL
+),
+placed AS (SELECT * FROM icu JOIN places USING (hospital_pk)),
+pairs AS (
+  SELECT a.collection_week, a.hospital_pk, b.hospital_pk AS nearest_pk,
+    2 * 6371 * asin(least(1, sqrt(pow(sin((b.lat - a.lat) / 2), 2) + cos(a.lat) * cos(b.lat) * pow(sin((b.lon - a.lon) / 2), 2)))) AS distance_km
+  FROM placed a LEFT JOIN placed b ON a.collection_week = b.collection_week AND b.is_free
+  WHERE a.is_full
+)
+SELECT * FROM pairs QUALIFY row_number() OVER (PARTITION BY collection_week, hospital_pk ORDER BY distance_km, nearest_pk) = 1
+"""

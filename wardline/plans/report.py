@@ -104,7 +104,7 @@ def covid_row_change(spark: SparkSession, tables_dir: str, end_date: dt.date | s
 
 def state_change_totals(spark: SparkSession, tables_dir: str, end_date: dt.date | str = DEFAULT_END_DATE) -> DataFrame:
     """Total rounded row-to-row COVID change per state."""
-    return ops.state_change_totals(covid_row_change(spark, tables_dir, end_date))
+    return ops.state_change_totals(ops.covid_row_change(_enriched(spark, tables_dir, end_date), numbered=False))
 
 
 def top_states_by_increase(

@@ -90,7 +90,7 @@ def report_datasets(
     """
     weekly, hospital, quality = (tables.table(n) for n in ("weekly", "hospital", "quality"))
     window = window if window is not None else sections.report_window(weekly, end_date)
-    changes = sections.covid_row_change(sections.enrich_with_hospital(window, hospital))
+    changes = sections.covid_row_change(sections.enrich_with_hospital(window, hospital), numbered=False)
     return {
         "weekly_bed_summary": sections.weekly_bed_summary(window),
         "top_states_by_increase": sections.top_states_by_increase(sections.state_change_totals(changes)),

@@ -1,70 +1,89 @@
 """Read feed files as published: headed CSV, every field as text.
 
-Columns are taken by name, so extra or reordered columns do not matter
-(between the given paths; files under one path share a header); a missing
-required column fails the read. Every field stays text (no type
-inference) so leading zeros survive and the loads decide what parses. A file
-is read whole by one task (`multiLine`), which keeps quoted line breaks
-intact and lets the row position within the task serve as the line number:
-it increases in file order, without being contiguous.
+A file is one row of (path, content). Its text is parsed by one task, while
+files are spread over tasks. Each file's own header names its columns, so files
+may order them differently and add others; a missing required column fails
+the read. Fields may hold commas, line breaks and doubled quotes; quoting never
+changes a value and a backslash is an ordinary character. Every field stays
+text, so leading zeros survive and the loads decide what parses. Lines are
+numbered from 1 within their file, and files are told apart by their path.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import csv
+import io
+import sys
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wardline.operators.incremental import require_columns
 from wardline.schemas import QUALITY_CSV_HEADERS, QUALITY_FEED, QUALITY_FEED_REQUIRED, WEEKLY_FEED, WEEKLY_FEED_REQUIRED
 
-# Row position inside a task: monotonically_increasing_id() keeps it in the low 33 bits.
-_ROW_BITS = (1 << 33) - 1
 
+def parse_csv(path: str, content: str | None, names: Sequence[str], required: Sequence[str], headers: Mapping[str, str]) -> list[list[str | None]]:
+    """Columns `names` of one file's lines, in order; null where the file has none. An empty field is null.
 
-def _read_one(spark: SparkSession, path: str) -> DataFrame:
-    text = (
-        spark.read.option("header", True)
-        .option("multiLine", True)
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("enforceSchema", False)
-        .csv(path)
-    )
-    return text.withColumns(
-        {
-            "feed_file": F.col("_metadata.file_name"),
-            "line_no": F.monotonically_increasing_id().bitwiseAND(F.lit(_ROW_BITS)) + 1,
-        }
-    )
+    `headers` maps the file's column names to those asked for, where they
+    differ. A file without any text has no lines.
+    """
+    lines = [line for line in csv.reader(io.StringIO((content or "").removeprefix("﻿"), newline="")) if line]
+    if not lines:
+        return [[] for _ in names]
+    header = [headers.get(name, name) for name in lines[0]]
+    missing = [name for name in required if name not in header]
+    if missing:
+        raise ValueError(f"{path} lacks required columns: {missing}")
+    places = [header.index(name) if name in header else sys.maxsize for name in names]
+    return [[(line[at] or None) if at < len(line) else None for line in lines[1:]] for at in places]
 
 
-def _read_text_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Each path is read on its own and the reads are combined by column name, so
-    paths may differ in column order; files within one path must share a header
-    (Spark checks every header against the first and fails otherwise)."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    reads = [_read_one(spark, p) for p in paths]
-    raw = reads[0]
-    for more in reads[1:]:
-        raw = raw.unionByName(more, allowMissingColumns=True)
-    return raw
+def _parser(feed: T.StructType, given: Sequence[str], required: Sequence[str], headers: Mapping[str, str]) -> Callable:
+    """Turns rows of (path, `given` columns, content) into lines of a feed."""
+    fields = [f.name for f in feed.fields if f.name not in ("feed_file", "line_no", *given)]
 
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        csv.field_size_limit(sys.maxsize)
+        for batch in batches:
+            for row in range(len(batch)):
+                values = {name: batch.column(name)[row].as_py() for name in ("path", *given, "content")}
+                columns = dict(zip(fields, parse_csv(values["path"], values["content"], fields, required, headers)))
+                count = len(columns[fields[0]])
+                columns |= {name: [values[name]] * count for name in given}
+                columns |= {"feed_file": [values["path"]] * count, "line_no": list(range(1, count + 1))}
+                kinds = [pa.int64() if f.name == "line_no" else pa.string() for f in feed.fields]
+                yield pa.RecordBatch.from_arrays([pa.array(columns[f.name], kind) for f, kind in zip(feed.fields, kinds)], feed.names)
 
-def _conform(df: DataFrame, schema) -> DataFrame:
-    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields])
+    return parse
+
+
+def weekly_csv_lines(files: DataFrame) -> DataFrame:
+    """Lines of weekly capacity files (`YYYY-MM-DD-hhs-data.csv`), given as rows of path and content."""
+    parse = _parser(WEEKLY_FEED, (), WEEKLY_FEED_REQUIRED, {})
+    return files.select("path", "content").repartition("path").mapInArrow(parse, WEEKLY_FEED)
+
+
+def quality_csv_lines(files: DataFrame) -> DataFrame:
+    """Lines of quality snapshot files, given as rows of path, snapshot_date and content."""
+    parse = _parser(QUALITY_FEED, ("snapshot_date",), QUALITY_FEED_REQUIRED, QUALITY_CSV_HEADERS)
+    dated = files.select("path", F.col("snapshot_date").cast("string").alias("snapshot_date"), "content")
+    return dated.repartition("path").mapInArrow(parse, QUALITY_FEED)
+
+
+def csv_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """CSV files, or all files of folders, as rows of path and content."""
+    whole = spark.read.text(paths, wholetext=True)
+    return whole.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("content"))
 
 
 def read_weekly_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Weekly capacity CSV files (`YYYY-MM-DD-hhs-data.csv`) as weekly feed lines."""
-    df = _read_text_csv(spark, paths)
-    require_columns(df, WEEKLY_FEED_REQUIRED)
-    return _conform(df, WEEKLY_FEED)
+    """Weekly capacity CSV files as weekly feed lines."""
+    return weekly_csv_lines(csv_files(spark, paths))
 
 
 def read_quality_csv(spark: SparkSession, paths: str | Sequence[str], snapshot_date: str) -> DataFrame:
     """Quality snapshot CSV files as quality feed lines, all under the given snapshot date."""
-    df = _read_text_csv(spark, paths).withColumnsRenamed(QUALITY_CSV_HEADERS)
-    require_columns(df, QUALITY_FEED_REQUIRED)
-    return _conform(df.withColumn("snapshot_date", F.lit(snapshot_date)), QUALITY_FEED)
+    return quality_csv_lines(csv_files(spark, paths).withColumn("snapshot_date", F.lit(snapshot_date)))

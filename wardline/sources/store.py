@@ -19,7 +19,7 @@ import re
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -134,6 +134,21 @@ class Store:
         # One task per partition value, or several for a large one, keeps the number of files low.
         self._overwrite(name, rows.hint("rebalance", F.col(part)) if part else rows, "dynamic")
 
+    def rewrite_partitions(self, name: str, touched: list[Row], rows: DataFrame) -> None:
+        """Replace the partitions named by `touched` (rows of partition values) by `rows`; those left without rows go.
+
+        `rows` must not be computed from the table itself. May be repeated after a stop.
+        """
+        self.replace_partitions(name, rows)
+        if not touched:
+            return
+        parts = list(touched[0].asDict())
+        filled = {tuple(r) for r in rows.select(*parts).distinct().collect()}
+        for row in touched:
+            if tuple(row) not in filled:
+                place = ", ".join(f"{c} = '{row[c]}'" for c in parts)
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS PARTITION ({place})")
+
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of one of the four tables; `rows` must not be computed from the table itself."""
         self._overwrite(name, rows.withColumn(LOAD_ID, F.lit(f"replaced_{uuid.uuid4().hex[:12]}")), "static")

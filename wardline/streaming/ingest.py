@@ -19,7 +19,6 @@ micro-batch.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -27,10 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.measures import sum0
-from wardline.operators.incremental import INSERTED
-from wardline.plans.loading import load_quality, load_weekly, staged_classification
-from wardline.schemas import ADULT_BEDS, COVID_BEDS, GEO, HOSPITAL, OCCUPIED_BEDS, QUALITY, QUALITY_FEED, STORED, WEEKLY, WEEKLY_FEED
-from wardline.sources.store import Store
+from wardline.plans.loading import load_quality, load_weekly
+from wardline.schemas import ADULT_BEDS, COVID_BEDS, OCCUPIED_BEDS, QUALITY_FEED, WEEKLY, WEEKLY_FEED
+from wardline.sources.store import LOAD_ID, Store
 
 
 def _batch_load_id(name: str, batch_id: int) -> str:
@@ -120,20 +118,8 @@ def stream_load_ids(store: Store, name: str) -> list[str]:
 
 
 def inserted_rows(store: Store, table: str, load_ids: list[str]) -> DataFrame:
-    """Rows the given loads inserted into one table, read from their staged classifications."""
-    schema = {"weekly": WEEKLY, "geo": GEO, "hospital": HOSPITAL, "quality": QUALITY}[table]
-    columns = [f.name for f in schema.fields]
-    journal = store.spark.table(store.qualified("load_journal"))
-    details = (
-        journal.where(F.col("load_id").isin(load_ids) & (F.col("step") == "classified")).select("detail").collect()
-    )
-    if not details:
-        return store.spark.createDataFrame([], STORED[table])
-    parts = [
-        staged_classification(store, r.detail, (table,))[table].where(F.col("status") == INSERTED).select(*columns)
-        for r in details
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """Rows that the given loads inserted into one table."""
+    return store.table(table, with_load=True).where(F.col(LOAD_ID).isin(load_ids)).drop(LOAD_ID)
 
 
 def start_weekly_totals(
