@@ -1,15 +1,16 @@
-"""Benchmark passages in documents, found through the places of their rarest words.
-
-Every run of WINDOW_WORDS benchmark words is searched by its rarest word. Each
-place of such a word in a document comes with the words around it, which are
-compared with the words around it in the passage. No index is stored: each
-block of benchmark words reads all documents again. All of it runs as built-in
-column functions.
+"""Benchmark passages in documents, through a stored positional index.
+
+Every word of every document is written once as a posting: the word, the word
+after it, the document and the position. Passages are then looked up in the
+stored lists alone. Of each run of WINDOW_WORDS benchmark words the rarest pair
+of neighbouring words is looked up first; its places, less its place in the
+passage, are the only offsets at which the other lists are intersected. Words
+stand as 64-bit hashes. All of it runs as built-in column functions.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +18,7 @@ from pyspark.sql import functions as F
 from wardline.llm.tables import write_once
 
 WINDOW_WORDS = 10
-_REACH = WINDOW_WORDS - 1
-# Benchmark words searched at a time. They travel inside the query, so this
-# bounds its size; a larger benchmark takes more passes.
-WORDS_AT_ONCE = 100_000
+_PAIR = ("token", "next")
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -32,90 +30,95 @@ def words(text: Column) -> Column:
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
-def _tokenised(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", F.xxhash64("text").alias("text_key"), words(F.col("text")).alias("words"))
-
-
-def _around(position: Column) -> Column:
-    """The words from _REACH before a position to _REACH after it."""
-    first = F.greatest(position - _REACH, F.lit(0))
-    return F.slice("words", first + 1, position - first + WINDOW_WORDS)
-
+def document_key() -> Column:
+    """Tells documents apart by id and text, so that an id used twice does no harm."""
+    return F.xxhash64("doc_id", "text")
 
-def _in_blocks(benchmark: DataFrame) -> Iterator[DataFrame]:
-    """The distinct benchmark passages (item_id, words) in blocks of about WORDS_AT_ONCE words."""
-    items = benchmark.select("item_id", words(F.col("text")).alias("words")).where("size(words) > 0").distinct()
-    items = write_once(items, "benchmark")
-    blocks = -(-(items.agg(F.sum(F.size("words"))).first()[0] or 0) // WORDS_AT_ONCE)
-    for k in range(blocks):
-        yield items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == k)
 
+def _with_tokens(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """Columns `token`, the hashed words of the text, and `next`, the same from the second word on."""
+    tokens = rows.select(*kept, F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("token"))
+    return tokens.withColumn("next", F.slice("token", 2, F.size("token")))
 
-def _bounded_list(rows: DataFrame) -> list[str]:
-    """The distinct words of one block of passages; the block is bounded, and so is this list."""
-    return [row[0] for row in rows.distinct().collect()]
 
+def positional_index(docs: DataFrame) -> DataFrame:
+    """The stored index of all words of `docs` (doc_id, text), each file sorted by word.
 
-def rarest_words(tokens: DataFrame, items: DataFrame) -> DataFrame:
-    """For each window of each item, its rarest word over all documents.
-
-    Returns item_id, item_words, term, place, and near: the item's words around
-    the place. Ties go to the earlier place. Neighbouring windows mostly share it.
-    """
-    wanted = _bounded_list(items.select(F.explode("words")))
-    found = tokens.select(F.explode(F.filter("words", lambda w: w.isin(wanted))).alias("term"))
-    counts = found.groupBy("term").agg(F.count("*").alias("n"))
-    entry = F.transform("words", lambda w, i: F.struct(i.alias("place"), w.alias("term"), _around(i).alias("near")))
-    key = F.xxhash64("item_id", "words").alias("item_key")
-    placed = items.select("item_id", key, F.size("words").alias("item_words"), F.explode(entry).alias("entry"))
-    placed = placed.select("item_id", "item_key", "item_words", "entry.*").join(counts, "term", "left")
-    placed = placed.withColumn("n", F.coalesce("n", F.lit(0)))
-    following = Window.partitionBy("item_key").orderBy("place").rowsBetween(0, _REACH)
-    starts = placed.withColumn("rarest", F.min(F.struct("n", "place", "term", "near")).over(following))
-    starts = starts.where(f"place <= greatest(item_words - {WINDOW_WORDS}, 0)")
-    return starts.select("item_id", "item_words", "rarest.place", "rarest.term", "rarest.near").distinct()
-
-
-def postings(tokens: DataFrame, terms: list[str]) -> DataFrame:
-    """The places of some terms: one row per occurrence, and one empty row per document without any.
-
-    Columns doc_id, text_key, n_words, term, position, and around: the
-    document's words around the position.
+    Columns doc_key, token, next (null after the last word) and position. One
+    more row per document has no token; it holds doc_id, and as position the
+    number of words.
     """
+    tokens = _with_tokens(docs, "doc_id", document_key().alias("doc_key")).withColumn("n_words", F.size("token"))
+    missing = F.lit(None).cast("long")
+    entries = F.concat(F.array(F.struct(missing.alias("token"), missing.alias("next"))), F.arrays_zip("token", "next"))
+    rows = tokens.select("doc_id", "doc_key", "n_words", F.posexplode(entries).alias("at", "entry"))
+    first = F.col("at") == 0
+    postings = rows.select(
+        "doc_key",
+        "entry.token",
+        "entry.next",
+        F.when(first, F.col("n_words")).otherwise(F.col("at") - 1).alias("position"),
+        F.when(first, F.col("doc_id")).alias("doc_id"),
+    )
+    return write_once(postings.sortWithinPartitions("token"), "postings")
 
-    def posting(word: Column, position: Column) -> Column:
-        entry = F.struct(word.alias("term"), position.alias("position"), _around(position).alias("around"))
-        return F.when(word.isin(terms), entry)
 
-    listed = F.filter(F.transform("words", posting), lambda p: p.isNotNull())
-    rows = tokens.select("doc_id", "text_key", F.size("words").alias("n_words"), F.explode_outer(listed).alias("posting"))
-    return rows.select("doc_id", "text_key", "n_words", "posting.*")
+def indexed_documents(index: DataFrame) -> DataFrame:
+    """doc_key, doc_id and n_words of each distinct document of an index."""
+    return index.where("token is null").select("doc_key", "doc_id", F.col("position").cast("long").alias("n_words")).distinct()
 
 
-def _agreeing(step: int) -> Column:
-    """How many words next to the term agree with the passage, going up or down, as far as a window reaches."""
+def passage_terms(benchmark: DataFrame) -> DataFrame:
+    """The words of each distinct passage: item_id, item_key, item_words, place, token and next."""
+    items = _with_tokens(benchmark, "item_id").where("size(token) > 0").distinct()
+    entry = F.posexplode(F.arrays_zip("token", "next")).alias("place", "entry")
+    rows = items.select("item_id", F.xxhash64("item_id", "token").alias("item_key"), F.size("token").alias("item_words"), entry)
+    return write_once(rows.select("item_id", "item_key", "item_words", "place", "entry.*"), "passages")
 
-    def differs(offset: Column) -> Column:
-        here = F.least("position", F.lit(_REACH)) + step * offset
-        there = F.least("place", F.lit(_REACH)) + step * offset
-        # get() is null outside the array, and a null never equals a word.
-        return ~F.coalesce(F.get("around", here) == F.get("near", there), F.lit(False))
 
-    differing = F.filter(F.sequence(F.lit(1), F.lit(_REACH)), differs)
-    return F.coalesce(F.get(differing, F.lit(0)) - 1, F.lit(_REACH))
+def _lists(index: DataFrame, terms: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The postings of all terms that occur in passages, stored for the steps that follow."""
+    found = index.select("doc_key", "position", *by).join(terms.select(*by).distinct(), list(by))
+    return write_once(found, "passage-postings")
 
 
-def phrase_matches(index: DataFrame, anchors: DataFrame) -> DataFrame:
-    """Exact matches: the index rows, each with hit: item_id, low and high of the matching word range.
+def rarest_terms(terms: DataFrame, lists: DataFrame, by: Sequence[str], width: int) -> DataFrame:
+    """For each window of each passage, its term with the shortest list; ties go to the earlier place.
 
-    A range counts where it holds a whole window; rows without one keep a null hit.
-    `anchors` is bounded by WORDS_AT_ONCE, so every task may hold all of it.
+    A window is `width` terms. Returns item_id, item_key, item_words, place,
+    the term, and near: all terms (place and term) that share a window with
+    it. Neighbouring windows mostly share their rarest term. Windows holding
+    a term that occurs nowhere cannot match and are left out.
     """
-    joined = index.join(F.broadcast(anchors), "term", "left")
-    joined = joined.withColumn("before", _agreeing(-1)).withColumn("after", _agreeing(1))
-    match = F.struct("item_id", F.expr("position - before").alias("low"), F.expr("position + after").alias("high"))
-    whole = F.expr(f"before + after + 1 >= least(item_words, {WINDOW_WORDS})")
-    return joined.select("doc_id", "text_key", "n_words", F.when(whole, match).alias("hit"))
+    counted = terms.join(lists.groupBy(*by).agg(F.count("*").alias("n")), list(by), "left")
+    places = Window.partitionBy("item_key").orderBy("place")
+    near = F.collect_list(F.struct("place", *by)).over(places.rowsBetween(1 - width, width - 1))
+    counted = counted.withColumns({"near": near, "n": F.coalesce("n", F.lit(0))})
+    rarest = F.min(F.struct("n", "place", *by, "near")).over(places.rowsBetween(0, width - 1))
+    starts = counted.withColumn("rarest", rarest).where(f"place <= greatest(item_words - {WINDOW_WORDS}, 0)")
+    return starts.select("item_id", "item_key", "item_words", "rarest.*").where("n > 0").drop("n").distinct()
+
+
+def phrase_matches(index: DataFrame, terms: DataFrame) -> DataFrame:
+    """Exact matches: doc_key, item_id, low and high of each range of document words that holds a whole window."""
+    pairs = terms.where("next is not null")
+    lists = _lists(index, pairs, _PAIR)
+    starts = lists.join(rarest_terms(pairs, lists, _PAIR, WINDOW_WORDS - 1), list(_PAIR))
+    shift = (F.col("position") - F.col("place")).alias("shift")
+    wanted = starts.select("doc_key", "item_id", "item_key", "item_words", shift, F.explode("near").alias("term"))
+    wanted = wanted.select("*", "term.*", (F.col("shift") + F.col("term.place")).alias("position")).drop("term").distinct()
+    agreeing = wanted.join(lists, ["doc_key", "position", *_PAIR], "left_semi")
+
+    # Places that follow one another without a gap keep their distance to their row number.
+    passage = ["doc_key", "item_id", "item_key", "item_words", "shift"]
+    run = F.col("place") - F.row_number().over(Window.partitionBy(*passage).orderBy("place"))
+    runs = agreeing.withColumn("run", run).groupBy(*passage, "run").agg(F.min("place").alias("first"), F.max("place").alias("last"))
+    runs = runs.where(f"last - first + 2 >= least(item_words, {WINDOW_WORDS})")
+    phrases = runs.select("doc_key", "item_id", F.expr("shift + first").alias("low"), F.expr("shift + last + 1").alias("high"))
+
+    single = terms.where("item_words = 1").select("item_id", "token")
+    lone = index.select("doc_key", "token", "position").join(single, "token")
+    return phrases.union(lone.select("doc_key", "item_id", F.col("position").alias("low"), F.col("position").alias("high")))
 
 
 def proximity_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 8) -> DataFrame:
@@ -124,15 +127,14 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, min_words: int = 8)
     Order does not matter. Returns doc_id, item_id, position and n_close, the
     number of the passage's words within nine words of both places.
     """
-    tokens = _tokenised(docs)
-    found = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, position int, n_close int")
-    for items in _in_blocks(benchmark):
-        anchors = write_once(rarest_words(tokens, items), "rarest-words")
-        index = postings(tokens, _bounded_list(anchors.select("term"))).where("term is not null")
-        close = index.join(F.broadcast(anchors), "term").withColumn("n_close", F.size(F.array_intersect("around", "near")))
-        close = close.where(F.col("n_close") >= min_words).groupBy("doc_id", "item_id", "position")
-        found = found.union(close.agg(F.max("n_close").alias("n_close")))
-    return found
+    index, terms = positional_index(docs), passage_terms(benchmark)
+    lists = _lists(index, terms, ["token"])
+    starts = lists.join(rarest_terms(terms, lists, ["token"], WINDOW_WORDS), "token")
+    wanted = starts.select("doc_key", "item_id", F.col("position").alias("at"), F.explode("near.token").alias("token")).distinct()
+    close = wanted.join(lists, ["doc_key", "token"]).where(F.abs(F.col("position") - F.col("at")) < WINDOW_WORDS)
+    found = close.groupBy("doc_key", "item_id", F.col("at").alias("position")).agg(F.countDistinct("token").cast("int").alias("n_close"))
+    named = found.where(F.col("n_close") >= min_words).join(indexed_documents(index), "doc_key")
+    return named.select("doc_id", "item_id", "position", "n_close")
 
 
 def _covered(hits: Column) -> Column:
@@ -153,31 +155,25 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Takes documents (doc_id, text) and benchmark (item_id, text); other
     columns are ignored. A window is WINDOW_WORDS consecutive words of an
     item, or the whole item if it is shorter; an item without words matches
-    nothing. Returns one row per distinct (doc_id, text): doc_id, text_key,
+    nothing. Returns one row per distinct (doc_id, text): doc_id, doc_key,
     n_words, n_hit (words inside any matching window) and items (sorted ids,
     as strings, of the items that match). Null texts have no words.
     """
-    tokens = _tokenised(docs)
-    results = []
-    for items in _in_blocks(benchmark):
-        anchors = write_once(rarest_words(tokens, items), "rarest-words")
-        results.append(phrase_matches(postings(tokens, _bounded_list(anchors.select("term"))), anchors))
-    if not results:
-        none = F.lit(None).cast("struct<item_id: long, low: int, high: int>")
-        results = [tokens.select("doc_id", "text_key", F.size("words").alias("n_words"), none.alias("hit"))]
-    rows = results[0]
-    for more in results[1:]:
-        rows = rows.union(more)
-    grouped = rows.groupBy("doc_id", "text_key", "n_words").agg(F.collect_set("hit").alias("hits"))
+    index = positional_index(docs)
+    matches = phrase_matches(index, passage_terms(benchmark))
+    hits = matches.groupBy("doc_key").agg(F.collect_set(F.struct("item_id", "low", "high")).alias("hits"))
     names = F.array_sort(F.array_distinct(F.transform("hits", lambda h: h["item_id"].cast("string"))))
-    return grouped.select(
-        "doc_id", "text_key", F.col("n_words").cast("long").alias("n_words"), _covered(F.col("hits")).alias("n_hit"), names.alias("items")
+    found = hits.select("doc_key", _covered(F.col("hits")).alias("n_hit"), names.alias("items"))
+    return indexed_documents(index).join(found, "doc_key", "left").select(
+        "doc_id",
+        "doc_key",
+        "n_words",
+        F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.coalesce("items", F.array().cast("array<string>")).alias("items"),
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, all columns unchanged."""
-    bad = benchmark_hits(docs, benchmark).where("n_hit > 0")
-    bad = bad.select(F.col("doc_id").alias("_bad_id"), F.col("text_key").alias("_bad_key"))
-    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
-    return keyed.join(bad, F.expr("doc_id <=> _bad_id and _text_key = _bad_key"), "left_anti").drop("_text_key")
+    bad = benchmark_hits(docs, benchmark).where("n_hit > 0").select(F.col("doc_key").alias("_bad_key"))
+    return docs.join(bad, document_key() == F.col("_bad_key"), "left_anti")
