@@ -56,8 +56,7 @@ def test_quality_of_unseen_documents(spark, sf_medium):
 def test_toxicity_of_unseen_texts():
     # Made-up texts; "vile" stands for an insult.
     texts = [prose(k, 60, 5_000) + (" vile vilely vile" if k % 2 else "") for k in range(200)]
-    labels = np.array([[k % 2, 0] for k in range(200)])
-    chain = toxicity.fit_chain(texts[:120], labels[:120])
+    chain = toxicity.fit_chain(texts[:120], [lambda rows: rows % 2, lambda rows: 0 * rows])
 
     def toxic(text):
         return chain[0].chance({s for w in toxicity.distinct_words(text) for s in toxicity.word_slots(w)}, []) >= 0.5
@@ -65,6 +64,23 @@ def test_toxicity_of_unseen_texts():
     assert [toxic(t) for t in texts[120:]] == [bool(k % 2) for k in range(120, 200)]
 
 
+def test_earlier_categories_change_a_toxic_score():
+    # Made-up texts; "vile" stands for an insult.
+    texts = [prose(k, 60, 5_000) + (" vile vilely vile" if k % 2 else "") for k in range(160)]
+    chain = toxicity.fit_chain(texts, [lambda rows: rows % 2, lambda rows: rows % 2])
+    assert chain[1].earlier.shape == (1,) and chain[1].earlier[0] > 0
+    slots = {s for w in toxicity.distinct_words(texts[1]) for s in toxicity.word_slots(w)}
+    assert chain[1].chance(slots, [1.0]) > chain[1].chance(slots, [0.0])
+
+
+def test_severe_labels_come_from_the_given_texts_alone():
+    insults = {f"insult{k}" for k in range(toxicity.SEVERE_WORDS)}
+    words = [insults | {f"w{k}"} for k in range(toxicity.LEAST_TEXTS)] + [{"w1"}, {"fine"}]
+    toxic = np.array([1] * toxicity.LEAST_TEXTS + [1, 0])
+    assert toxicity.severe_labels(words, toxic).tolist() == [1] * toxicity.LEAST_TEXTS + [0, 0]
+    assert toxicity.severe_labels(words[1:], toxic[1:]).sum() == 0
+
+
 def test_models_take_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")

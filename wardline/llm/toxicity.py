@@ -1,14 +1,16 @@
 """A chain of linear classifiers for categories of toxic text.
 
 The categories have an order. Each model reads the text's words and the chances
-of all earlier categories. While fitting, those chances come from models that
-have not seen the text, as they will when the chain is applied.
+of all earlier categories; the last one, `toxic`, so draws on all of them. While
+fitting, those chances come from models that have not seen the text, as they
+will when the chain is applied.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,7 +35,7 @@ RIDGE = 1e-3
 STEPS = 300
 # A toxic training text is also severe if it holds at least this many distinct words typical of toxic texts.
 SEVERE_WORDS = 6
-CATEGORIES = ("toxic", "severe")
+CATEGORIES = ("severe", "toxic")
 REMEMBERED_WORDS = 400_000
 
 
@@ -89,26 +91,40 @@ def _fit_linear(texts: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray
     return LinearModel(dict(zip(chosen.tolist(), weights.tolist())), weights[len(chosen) : -1], float(weights[-1]))
 
 
-def fit_chain(texts: Sequence[str], labels: np.ndarray) -> list[LinearModel]:
-    """One model per column of `labels` (0 or 1), in order; no model if there are no texts."""
+def fit_chain(texts: Sequence[str], categories: Sequence[Callable[[np.ndarray], np.ndarray]]) -> list[LinearModel]:
+    """One model per category, in order; no model if there are no texts.
+
+    A category is a function that takes row numbers of `texts` and returns
+    their labels (0 or 1). Labels that are derived from texts must come from
+    the given rows alone, so that a fold left out stays unseen.
+    """
     if not len(texts):
         return []
     slots = [np.unique([s for w in distinct_words(t) for s in word_slots(w)]).astype(np.int64) for t in texts]
-    folds = np.arange(len(texts)) % FOLDS
+    everything = np.arange(len(texts))
+    folds = everything % FOLDS
     earlier = np.empty((len(texts), 0))
     chain = []
-    for target in labels.T:
-        chain.append(_fit_linear(slots, earlier, target))
+    for labels_of in categories:
+        chain.append(_fit_linear(slots, earlier, labels_of(everything)))
         unseen = np.empty(len(texts))
-        for fold in range(FOLDS):
+        for fold in range(FOLDS if len(chain) < len(categories) else 0):
             rest = np.flatnonzero(folds != fold)
-            model = _fit_linear([slots[k] for k in rest], earlier[rest], target[rest])
+            model = _fit_linear([slots[k] for k in rest], earlier[rest], labels_of(rest))
             for k in np.flatnonzero(folds == fold):
                 unseen[k] = model.chance(set(slots[k].tolist()), earlier[k])
         earlier = np.column_stack([earlier, unseen])
     return chain
 
 
+def severe_labels(words: Sequence[set[str]], toxic: np.ndarray) -> np.ndarray:
+    """1 for toxic texts with many words that only toxic ones among the given texts hold."""
+    clean = set().union(*(w for w, label in zip(words, toxic) if not label))
+    counts = Counter(word for w, label in zip(words, toxic) if label for word in w - clean)
+    typical = {w for w, n in counts.items() if n >= LEAST_TEXTS}
+    return np.array([int(label and len(w & typical) >= SEVERE_WORDS) for w, label in zip(words, toxic)], np.int64)
+
+
 def _without_copies(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
     """Training texts that share none of their lowest shingle hashes with an earlier one; copies would vouch for chance words."""
     seen: set[int] = set()
@@ -122,21 +138,18 @@ def _without_copies(rows: list[tuple[str, int]]) -> list[tuple[str, int]]:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame) -> list[LinearModel]:
-    """Fit the chain for CATEGORIES on about TRAINING_DOCUMENTS documents per value of labels.toxic."""
+    """Fit the chain for CATEGORIES on about TRAINING_DOCUMENTS documents per value of labels.toxic.
+
+    Null texts and labels other than 0 and 1 teach nothing, copies of a text
+    count once, and without any training text the chain is empty.
+    """
     chosen = bounded_sample(labels.select("doc_id", "toxic").where("toxic in (0, 1)"), "toxic", "doc_id", TRAINING_DOCUMENTS)
     # The sample's size is bounded, so every task may hold it.
     rows = docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
     pairs = _without_copies([(r.text, int(r.toxic)) for r in sorted(rows.collect(), key=lambda r: (r.doc_id, r.text))])
     texts, toxic = [text for text, _ in pairs], np.array([label for _, label in pairs])
     words = [distinct_words(t) for t in texts]
-    clean = set().union(*(w for w, label in zip(words, toxic) if not label))
-    counts: dict[str, int] = {}
-    for found in (w for w, label in zip(words, toxic) if label):
-        for word in found - clean:
-            counts[word] = counts.get(word, 0) + 1
-    typical = {w for w, n in counts.items() if n >= LEAST_TEXTS}
-    severe = np.array([int(label and len(w & typical) >= SEVERE_WORDS) for w, label in zip(words, toxic)])
-    return fit_chain(texts, np.column_stack([toxic, severe]) if texts else np.empty((0, 2)))
+    return fit_chain(texts, [lambda rows: severe_labels([words[k] for k in rows], toxic[rows]), lambda rows: toxic[rows]])
 
 
 def with_toxicity(docs: DataFrame, chain: list[LinearModel]) -> DataFrame:
