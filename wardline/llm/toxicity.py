@@ -51,14 +51,14 @@ def distinct_words(text: str | None) -> set[str]:
 
 @dataclass
 class LinearModel:
-    """Weights by feature slot, weights of earlier categories, and a bias."""
+    """Weights by feature slot, weights of earlier categories (whose chances count from -1 to 1), and a bias."""
 
     weights: dict[int, float]
     earlier: np.ndarray
     bias: float
 
     def chance(self, slots: set[int], earlier: Sequence[float]) -> float:
-        total = self.bias + sum(self.weights.get(s, 0.0) for s in slots) + float(np.dot(self.earlier, earlier))
+        total = self.bias + sum(self.weights.get(s, 0.0) for s in slots) + float(self.earlier @ (2 * np.asarray(earlier, float) - 1))
         return float(1 / (1 + np.exp(-np.clip(total, -500, 500))))
 
 
@@ -79,7 +79,7 @@ def _fit_linear(texts: list[np.ndarray], earlier: np.ndarray, labels: np.ndarray
     rows = np.zeros((len(texts), len(chosen) + earlier.shape[1] + 1), np.float32)
     used = column[flat] >= 0
     rows[owner[used], column[flat[used]]] = 1
-    rows[:, len(chosen) : -1] = earlier
+    rows[:, len(chosen) : -1] = 2 * earlier - 1
     rows[:, -1] = 1
 
     weights, speed = np.zeros(rows.shape[1], np.float32), np.full(rows.shape[1], 1e-8, np.float32)
