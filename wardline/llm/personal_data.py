@@ -11,6 +11,8 @@ as built-in column functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,26 +38,63 @@ MIN_KNOWN = 0.5
 # Added to a pattern's number of values, so that few values give little trust.
 SMOOTHING = 1.0
 
-_PLACES = "array<struct<start: int, end: int, value: string, before: string>>"
+_PLACES = "array<struct<start: int, end: int, value: string, context: string>>"
+_ENTRIES = "array<struct<start: int, end: int, value: string, context: string, known: boolean>>"
+
+
+# Items whose results a fold gathers before it sets them aside.
+_BLOCK = 128
+
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it appears."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _fold(items: Column, start: Column, add: Callable[[Column, Column], Column], kind: str) -> Column:
+    """Run `add` over the items; return the last state, with all that was added to its array `out` (of type `kind`).
+
+    Every addition copies the array. It is therefore emptied after each block
+    of items, which keeps the time in line with their number.
+    """
+    none = F.array().cast(kind)
+
+    def add_block(state: Column, block: Column) -> Column:
+        return _let(
+            F.aggregate(block, state["last"], add),
+            lambda s: F.struct(s.withField("out", none).alias("last"), F.concat(state["done"], F.array(s["out"])).alias("done")),
+        )
+
+    def blocks(all_items: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(all_items), F.lit(1)), F.lit(_BLOCK))
+        return F.transform(firsts, lambda first: F.slice(all_items, first, F.lit(_BLOCK)))
+
+    begin = F.struct(start.withField("out", none).alias("last"), F.array().cast(f"array<{kind}>").alias("done"))
+    return F.aggregate(_let(items, blocks), begin, add_block, lambda s: s["last"].withField("out", F.flatten(s["done"])))
+
+
+def _last_words(before: Column) -> Column:
+    """The last two words, lower-cased and a blank apart; one or none if there are no more."""
+    return F.lower(F.substring_index(F.trim(F.regexp_replace(before, r"\s+", " ")), " ", -2))
 
-def _places(text: Column, regex: str) -> Column:
-    """All matches, left to right, with code-point offsets (end exclusive) and up to 60 characters before each."""
+
+def _places(text: Column, regex: str, with_context: bool = False) -> Column:
+    """All matches, left to right, with code-point offsets (end exclusive) and, on request, the words between each and the last one."""
     found = F.regexp_extract_all(text, F.lit(regex), F.lit(0))
     parts = F.arrays_zip(F.split(text, regex, -1).alias("gap"), found.alias("value"))
 
     def add(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
         end = start + F.length(part["value"])
-        place = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), F.right(part["gap"], F.lit(60)).alias("before"))
+        context = _last_words(part["gap"]) if with_context else F.lit("")
+        place = F.struct(start.alias("start"), end.alias("end"), part["value"].alias("value"), context.alias("context"))
         return F.when(part["value"].isNull(), state).otherwise(
-            F.struct(end.alias("at"), F.concat(state["places"], F.array(place)).alias("places"))
+            F.struct(end.alias("at"), F.concat(state["out"], F.array(place)).alias("out"))
         )
 
     none = F.array().cast(_PLACES)
-    start = F.struct(F.lit(0).alias("at"), none.alias("places"))
     # The text is cut at the matches only where there are any.
-    return F.when(text.rlike(regex), F.aggregate(parts, start, add, lambda state: state["places"])).otherwise(none)
+    return F.when(text.rlike(regex), _fold(parts, F.struct(F.lit(0).alias("at")), add, _PLACES)["out"]).otherwise(none)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -69,9 +108,39 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _last_words(before: Column) -> Column:
-    """The two words before a place, lower-cased; shorter at the start of a text or after another token."""
-    return F.lower(F.regexp_extract(before, r"((?:\S+\s+)?\S+)\s*$", 1))
+def _entries(tokens: Column, matches: Column) -> Column:
+    """Tokens and matches in one order without overlaps: the outermost matches, and the tokens that no match touches.
+
+    Every match starts in a token and has its context. One pass over both, in
+    order of their starts, so that the time grows with their number.
+    """
+
+    def event(place: Column, is_match: int) -> Column:
+        context = place["context"].alias("context")
+        return F.struct(place["start"].alias("start"), F.lit(is_match).alias("is_match"), (-place["end"]).alias("before"), place["value"].alias("value"), context)
+
+    # Of matches with the same start, the longest comes first.
+    events = F.array_sort(F.concat(F.transform(tokens, lambda t: event(t, 0)), F.transform(matches, lambda m: event(m, 1))))
+    none = F.array().cast(_ENTRIES)
+
+    def add(state: Column, e: Column) -> Column:
+        end = -e["before"]
+        is_match = e["is_match"] == 1
+        free = F.when(is_match, state["free"]).otherwise(state["reach"] <= e["start"])
+        context = F.when(is_match, state["context"]).otherwise(e["context"])
+        entry = F.array(F.struct(e["start"].alias("start"), end.alias("end"), e["value"].alias("value"), context.alias("context"), is_match.alias("known")))
+        # A token waits until the next one shows that no match started in it.
+        done = F.when(is_match, F.when(free & (end > state["reach"]), entry).otherwise(none)).otherwise(state["waiting"])
+        return F.struct(
+            F.when(is_match, F.greatest(state["reach"], end)).otherwise(state["reach"]).alias("reach"),
+            free.alias("free"),
+            context.alias("context"),
+            F.when(~is_match & free, entry).otherwise(none).alias("waiting"),
+            F.concat(state["out"], done).alias("out"),
+        )
+
+    start = F.struct(F.lit(0).alias("reach"), F.lit(True).alias("free"), F.lit("").alias("context"), none.alias("waiting"))
+    return _let(_fold(events, start, add, _ENTRIES), lambda state: F.concat(state["out"], state["waiting"]))
 
 
 def known_formats(docs: DataFrame) -> DataFrame:
@@ -83,36 +152,14 @@ def known_formats(docs: DataFrame) -> DataFrame:
     """
     text = F.coalesce(F.col("text"), F.lit(""))
     raw = docs.select(
-        "doc_id", F.xxhash64("text").alias("text_key"), *(_places(text, r).alias(k) for k, r in FORMATS.items()), _places(text, _TOKEN).alias("tokens")
+        "doc_id", F.xxhash64("text").alias("text_key"), *(_places(text, r).alias(k) for k, r in FORMATS.items()), _places(text, _TOKEN, True).alias("tokens")
     )
 
-    def matches(kind: str) -> Column:
-        valid = F.filter(kind, lambda p: _valid(kind, p["value"]))
-        return F.transform(valid, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"), p["value"].alias("value")))
-
-    found = raw.select("doc_id", "text_key", *(matches(k).alias(k) for k in FORMATS), "tokens")
-    every = F.concat(*FORMATS)
-
-    def entry(place: Column, word: Column, known: bool) -> Column:
-        context = _last_words(word["before"])
-        return F.struct(place["start"].alias("start"), place["end"].alias("end"), place["value"].alias("value"), context.alias("context"), F.lit(known).alias("known"))
-
-    def entries(t: Column) -> Column:
-        starting = F.filter(every, lambda s: (s["start"] >= t["start"]) & (s["start"] < t["end"]))
-        inside = F.exists(every, lambda s: (s["start"] < t["start"]) & (s["end"] > t["start"]))
-
-        def outermost(matched: Column) -> Column:
-            """Without matches inside longer ones, such as the digits of a phone number that also pass as a card."""
-
-            def part_of(m: Column, o: Column) -> Column:
-                return (o["start"] <= m["start"]) & (o["end"] >= m["end"]) & (o["end"] - o["start"] > m["end"] - m["start"])
-
-            return F.filter(matched, lambda m: ~F.exists(matched, lambda o: part_of(m, o)))
-
-        known = F.transform(outermost(starting), lambda s: entry(s, t, True))
-        return F.when(inside, F.array()).when(F.size(starting) > 0, known).otherwise(F.array(entry(t, t, False)))
+    def valid(kind: str) -> Column:
+        return F.filter(kind, lambda p: _valid(kind, p["value"]))
 
-    tokens = F.filter(F.flatten(F.transform("tokens", entries)), lambda t: t["context"] != "")
+    found = raw.select("doc_id", "text_key", *(valid(k).alias(k) for k in FORMATS), "tokens")
+    tokens = F.filter(_entries(F.col("tokens"), F.concat(*FORMATS)), lambda t: t["context"] != "")
     spans = (F.transform(k, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"))).alias(k) for k in FORMATS)
     return found.withColumn("tokens", tokens).select("doc_id", "text_key", *spans, "tokens")
 
