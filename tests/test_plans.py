@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from wardline.operators import corrections, incremental, profiling
 from wardline.operators import report as sections
 from wardline.plans import feeds, history, profiles, report
+from wardline.schemas import MEASURES
 from wardline.sources.store import Store
+from wardline.sources.tables import TableSet
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "FlatMapGroupsInPandas", "MapInPandas")
 
@@ -70,3 +73,12 @@ def test_integrity_check_reads_weekly_and_quality_once(spark, sf_small):
     scans = [line for line in _plan(profiles.store_integrity_check(spark, sf_small)).splitlines() if "FileScan" in line]
     assert sum("/weekly.parquet" in line for line in scans) == 1
     assert sum("/quality.parquet" in line for line in scans) == 1
+
+
+def test_repeats_are_looked_for_without_grouping_all_text(spark):
+    # Made-up lines: two repeated, and one whose null stands in another column.
+    rows = [("f", 1, "a", None), ("f", 2, "a", None), ("f", 3, None, "a"), ("g", 1, "a", None)]
+    feed = spark.createDataFrame(rows, "feed_file string, line_no long, hospital_pk string, collection_week string")
+    found = profiling.weekly_feed_exact_repeats(feed)
+    assert [tuple(r) for r in found.collect()] == [("f", 1, "a", None, 2)]
+    assert "xxhash64" in _plan(found)

@@ -95,10 +95,18 @@ def measure_sentinel_counts(weekly_feed: DataFrame, measures: tuple[str, ...] =
 
 
 def weekly_feed_exact_repeats(weekly_feed: DataFrame) -> DataFrame:
-    """Groups of lines in one file that are equal in every column but `line_no`."""
+    """Groups of lines in one file that are equal in every column but `line_no`.
+
+    Lines are first counted by a hash of their text. Only those whose hash
+    comes twice are then compared in full, so that tasks don't hold the text of
+    all others.
+    """
     content = [c for c in weekly_feed.columns if c != "line_no"]
+    lines = weekly_feed.withColumn("text_hash", F.xxhash64(*content))
+    repeated = lines.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n")).where("n >= 2")
     return (
-        weekly_feed.groupBy(*content)
+        lines.join(repeated, "text_hash", "left_semi")
+        .groupBy(*content)
         .agg(F.min("line_no").alias("first_line_no"), F.count(F.lit(1)).alias("n_copies"))
         .where(F.col("n_copies") >= 2)
         .select("feed_file", "first_line_no", "hospital_pk", "collection_week", "n_copies")
