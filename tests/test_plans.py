@@ -82,3 +82,7 @@ def test_repeats_are_looked_for_without_grouping_all_text(spark):
     found = profiling.weekly_feed_exact_repeats(feed)
     assert [tuple(r) for r in found.collect()] == [("f", 1, "a", None, 2)]
     assert "xxhash64" in _plan(found)
+
+
+def test_corrections_are_aggregated_by_hash(spark, sf_small):
+    assert "SortAggregate" not in _plan(corrections.latest_weekly_lines(TableSet(spark, sf_small).weekly_feed))

@@ -62,7 +62,8 @@ def na_to_null(c: Column | str) -> Column:
 def parse_feed_date(c: Column | str, formats: Sequence[str] = FEED_DATE_FORMATS) -> Column:
     """The field as a date under the first format that fits, else null."""
     c = na_to_null(c)
-    return F.coalesce(*[F.try_to_date(c, fmt) for fmt in formats])
+    # A failed try costs far more than a look for the format's separator.
+    return F.coalesce(*[F.when(c.contains(fmt[4]), F.try_to_date(c, fmt)) for fmt in formats])
 
 
 def file_date(feed_file: Column | str) -> Column:
@@ -80,23 +81,14 @@ def number(c: Column | str) -> Column:
     return F.when(col(c).rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), col(c).try_cast("double"))
 
 
-def _as_double(c: Column | str) -> Column:
-    return number(na_to_null(c))
-
-
 def parse_double(c: Column | str) -> Column:
-    """The field as a double; null when missing or not a number (NaN included)."""
-    return F.nanvl(_as_double(c), F.lit(None).cast("double"))
-
+    """The field as a double; null when missing or not a number (NaN included, and no NA token is a number)."""
+    return number(c)
 
-def is_bad_number(c: Column | str) -> Column:
-    """True where the field is present but not a number.
 
-    Built on the same cast as `parse_double`, so a projection holding both
-    parses each field once (common subexpressions are evaluated once).
-    """
-    value = _as_double(c)
-    return ~is_missing(c) & (value.isNull() | F.isnan(value))
+def is_bad_number(c: Column | str, value: Column | None = None) -> Column:
+    """True where the field is present but not a number. `value` is its `parse_double`, if already at hand."""
+    return (number(c) if value is None else value).isNull() & ~is_missing(c)
 
 
 def parse_int(c: Column | str) -> Column:

@@ -41,19 +41,37 @@ def any_of(conditions: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, conditions)
 
 
-def weekly_line_columns(weekly_feed: DataFrame) -> list[Column]:
-    """Typed columns of a weekly feed line, plus flags for what cannot be stored."""
+def with_parsed_fields(weekly_feed: DataFrame) -> DataFrame:
+    """The feed's lines with their week and numbers parsed into columns `parsed_<field>`.
+
+    A step of its own, so that each field is parsed once however many columns are built on it.
+    """
+    numbers = {f"parsed_{c}": parse_double(c) for c in (*MEASURES, "fips_code")}
+    return weekly_feed.withColumns({"parsed_collection_week": parse_feed_date("collection_week"), **numbers})
+
+
+def _is_bad(field: str) -> Column:
+    return is_bad_number(field, F.col(f"parsed_{field}"))
+
+
+def weekly_line_columns() -> list[Column]:
+    """Typed columns of a weekly line (`with_parsed_fields`), plus flags for what cannot be stored."""
     return [
         na_to_null("hospital_pk").alias("hospital_pk"),
-        parse_feed_date("collection_week").alias("collection_week"),
-        *[non_negative(parse_double(m)).alias(m) for m in MEASURES],
-        parse_double("fips_code").alias("fips_code"),
+        F.col("parsed_collection_week").alias("collection_week"),
+        *[F.when(F.col(f"parsed_{m}") >= 0, F.col(f"parsed_{m}")).alias(m) for m in MEASURES],
+        F.col("parsed_fips_code").alias("fips_code"),
         na_to_null("geocoded_hospital_address").alias("geocode"),
-        any_of([is_bad_number(m) for m in MEASURES]).alias("bad_measure"),
-        is_bad_number("fips_code").alias("bad_fips"),
+        any_of([_is_bad(m) for m in MEASURES]).alias("bad_measure"),
+        _is_bad("fips_code").alias("bad_fips"),
     ]
 
 
+def weekly_line_may_fail() -> Column:
+    """True where a weekly line (`with_parsed_fields`) fails a check of any table."""
+    return any_of([is_missing("hospital_pk"), F.col("parsed_collection_week").isNull(), *map(_is_bad, (*MEASURES, "fips_code"))])
+
+
 def weekly_line_reason(pk: Column, week: Column, bad_measure: Column) -> Column:
     """The first check a weekly line fails, or null if it can be stored."""
     return (
@@ -65,7 +83,7 @@ def weekly_line_reason(pk: Column, week: Column, bad_measure: Column) -> Column:
 
 def clean_weekly_feed(weekly_feed: DataFrame) -> DataFrame:
     """Every weekly feed line typed to stored columns, with `valid` telling whether it can be stored."""
-    typed = weekly_feed.select("feed_file", "line_no", *weekly_line_columns(weekly_feed))
+    typed = with_parsed_fields(weekly_feed).select("feed_file", "line_no", *weekly_line_columns())
     reason = weekly_line_reason(F.col("hospital_pk"), F.col("collection_week"), F.col("bad_measure"))
     return typed.select(
         "feed_file",

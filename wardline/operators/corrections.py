@@ -7,11 +7,11 @@ key take the place of whatever rows are stored under it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.parse import file_date
-from wardline.operators.cleaning import weekly_line_columns, weekly_line_reason
+from wardline.operators.cleaning import weekly_line_columns, weekly_line_reason, with_parsed_fields
 from wardline.schemas import MEASURES, WEEKLY
 
 KEY = ("hospital_pk", "collection_week")
@@ -19,8 +19,10 @@ KEY = ("hospital_pk", "collection_week")
 
 def latest_weekly_lines(weekly_feed: DataFrame) -> DataFrame:
     """For each hospital and week, the valid lines of the latest file that has any, as stored rows; repeats stay."""
-    sent = F.struct(file_date("feed_file").alias("date"), F.col("feed_file").alias("name")).alias("sent")
-    typed = weekly_feed.select(sent, *weekly_line_columns(weekly_feed))
+    # Files are numbered, so that the aggregation can hash; one row per file.
+    by_age = Window.orderBy(file_date("feed_file").asc_nulls_first(), "feed_file")
+    files = weekly_feed.select("feed_file").distinct().withColumn("sent", F.row_number().over(by_age))
+    typed = with_parsed_fields(weekly_feed).select("feed_file", *weekly_line_columns()).join(F.broadcast(files), "feed_file")
     valid = typed.where(weekly_line_reason(F.col("hospital_pk"), F.col("collection_week"), F.col("bad_measure")).isNull())
     latest = valid.groupBy(*KEY).agg(F.max("sent").alias("sent"))
     return valid.join(latest, [*KEY, "sent"]).select(*WEEKLY.names)
