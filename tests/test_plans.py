@@ -75,6 +75,13 @@ def test_integrity_check_reads_weekly_and_quality_once(spark, sf_small):
     assert sum("/quality.parquet" in line for line in scans) == 1
 
 
+def test_each_number_of_a_weekly_line_is_parsed_once(spark, sf_small):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    plan = incremental.weekly_lines(TableSet(spark, sf_small).weekly_feed)._jdf.queryExecution().optimizedPlan().toString()
+    spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count("RLIKE(") == len(MEASURES) + 1
+
+
 def test_repeats_are_looked_for_without_grouping_all_text(spark):
     # Made-up lines: two repeated, and one whose null stands in another column.
     rows = [("f", 1, "a", None), ("f", 2, "a", None), ("f", 3, None, "a"), ("g", 1, "a", None)]

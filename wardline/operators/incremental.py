@@ -25,17 +25,15 @@ same way, and `taken` names the file that each key came from so far.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.measures import non_negative
 from wardline.functions.parse import (
     is_missing,
     file_date,
     is_bad_int,
-    is_bad_number,
     is_valid_rating,
     na_to_null,
     parse_double,
@@ -50,8 +48,10 @@ from wardline.operators.cleaning import (
     BAD_WEEK,
     BAD_ZIP,
     MISSING_KEY,
-    any_of,
     hospital_columns,
+    weekly_line_columns,
+    weekly_line_may_fail,
+    with_parsed_fields,
 )
 from wardline.schemas import MEASURES, QUALITY_FEED_REQUIRED, WEEKLY_FEED_REQUIRED
 
@@ -65,24 +65,25 @@ def require_columns(feed: DataFrame, required: Sequence[str]) -> None:
         raise ValueError(f"feed lacks required columns: {missing}")
 
 
-def file_load_order(feed: DataFrame, feed_date: Column) -> DataFrame:
-    """Each feed file's place in the load order: by feed date, then by name.
+def file_load_order(feed: DataFrame, dated_by: str, day: Callable[[str], Column]) -> DataFrame:
+    """Each feed file's place in the load order: by feed date (`day` of the column `dated_by`), then by name.
 
     One row per file, numbered by a window over that small list; it is joined
     back to the lines by broadcast, so every later comparison of "earlier file"
     is an integer comparison that hash aggregation can handle.
     """
-    files = feed.groupBy("feed_file").agg(F.min(feed_date).alias("feed_date"))
+    dated = feed.select("feed_file", F.col(dated_by).alias("dated_by")).distinct()
+    files = dated.groupBy("feed_file").agg(F.min(day("dated_by")).alias("feed_date"))
     order = Window.orderBy(F.col("feed_date").asc_nulls_last(), F.col("feed_file"))
     return files.select("feed_file", F.row_number().over(order).alias("load_order"))
 
 
 def with_weekly_load_order(weekly_feed: DataFrame) -> DataFrame:
-    return weekly_feed.join(F.broadcast(file_load_order(weekly_feed, file_date("feed_file"))), "feed_file")
+    return weekly_feed.join(F.broadcast(file_load_order(weekly_feed, "feed_file", file_date)), "feed_file")
 
 
 def with_quality_load_order(quality_feed: DataFrame) -> DataFrame:
-    return quality_feed.join(F.broadcast(file_load_order(quality_feed, snapshot_day("snapshot_date"))), "feed_file")
+    return quality_feed.join(F.broadcast(file_load_order(quality_feed, "snapshot_date", snapshot_day)), "feed_file")
 
 
 def _raw_if(rejectable: Column, feed: DataFrame) -> Column:
@@ -146,21 +147,8 @@ def weekly_lines(weekly_feed: DataFrame, load_order: Column | None = None) -> Da
     """Weekly feed lines parsed once for both target tables, with their file's load order (numbered here if not given)."""
     require_columns(weekly_feed, WEEKLY_FEED_REQUIRED)
     ordered = with_weekly_load_order(weekly_feed) if load_order is None else weekly_feed.withColumn("load_order", load_order)
-    return ordered.select(
-        "feed_file",
-        "line_no",
-        "load_order",
-        na_to_null("hospital_pk").alias("hospital_pk"),
-        parse_feed_date("collection_week").alias("collection_week"),
-        *[non_negative(parse_double(m)).alias(m) for m in MEASURES],
-        any_of([is_bad_number(m) for m in MEASURES]).alias("bad_measure"),
-        parse_double("fips_code").alias("fips_code"),
-        na_to_null("geocoded_hospital_address").alias("geocode"),
-        is_bad_number("fips_code").alias("bad_fips"),
-        _raw_if(
-            any_of([is_missing("hospital_pk"), parse_feed_date("collection_week").isNull(), *map(is_bad_number, (*MEASURES, "fips_code"))]),
-            weekly_feed,
-        ),
+    return with_parsed_fields(ordered).select(
+        "feed_file", "line_no", "load_order", *weekly_line_columns(), _raw_if(weekly_line_may_fail(), weekly_feed)
     )
 
 
