@@ -93,3 +93,8 @@ def test_repeats_are_looked_for_without_grouping_all_text(spark):
 
 def test_corrections_are_aggregated_by_hash(spark, sf_small):
     assert "SortAggregate" not in _plan(corrections.latest_weekly_lines(TableSet(spark, sf_small).weekly_feed))
+
+
+def test_load_histories_are_aggregated_by_hash(spark, sf_small):
+    lines = incremental.weekly_lines(TableSet(spark, sf_small).weekly_feed)
+    assert "SortAggregate" not in _plan(incremental.files_with_good_first_lines(lines, ["hospital_pk"], lines["bad_fips"]))

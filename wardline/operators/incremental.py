@@ -98,11 +98,9 @@ def _status(stored: Column, inserted_by: Column, order: Column, reject_reason: C
     return status, reason
 
 
-def _key_history(
-    candidates: DataFrame, keys: Sequence[str], ok: str, stored_keys: DataFrame, taken: DataFrame | None = None
-) -> DataFrame:
-    """Per key: whether it was stored before the load, and the first file that inserts it."""
-    able = candidates.where(F.col(ok)).select(*keys, "load_order")
+def _key_history(able: DataFrame, keys: Sequence[str], stored_keys: DataFrame, taken: DataFrame | None = None) -> DataFrame:
+    """Per key: whether it was stored before the load, and the first of the files `able` to insert it."""
+    able = able.select(*keys, "load_order")
     if taken is not None:
         able = able.unionByName(taken.select(*keys, "load_order"))
     inserted_by = able.groupBy(*keys).agg(F.min("load_order").alias("inserted_by"))
@@ -118,19 +116,25 @@ def first_lines(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     ).select("feed_file", *keys, "first.*", "n_lines")
 
 
+def files_with_good_first_lines(lines: DataFrame, keys: Sequence[str], bad: Column) -> DataFrame:
+    """feed_file, load_order and key, once for each file whose first line for the key is not `bad`."""
+    # Line number and flag share one number, so that the aggregation can hash instead of sorting the lines.
+    first = F.min(F.col("line_no") * 2 + bad.cast("bigint"))
+    firsts = lines.groupBy("feed_file", "load_order", *keys).agg(first.alias("first"))
+    return firsts.where("first % 2 = 0").drop("first")
+
+
 def _classify_first_lines(
     lines: DataFrame, keys: Sequence[str], reject_reason: Column, stored_keys: DataFrame, taken: DataFrame | None
 ) -> DataFrame:
     """First lines per (file, key) with a status; later lines of the key in the file are counted in
     `n_lines` and are duplicates."""
-    firsts = first_lines(lines.withColumn("reject_reason", reject_reason), keys).withColumn(
-        "ok", F.col("reject_reason").isNull()
-    )
-    history = _key_history(firsts, keys, "ok", stored_keys, taken)
+    firsts = first_lines(lines.withColumn("reject_reason", reject_reason), keys)
+    history = _key_history(files_with_good_first_lines(lines, keys, reject_reason.isNotNull()), keys, stored_keys, taken)
     joined = firsts.join(history, list(keys), "left")
     status, reason = _status(F.col("stored"), F.col("inserted_by"), F.col("load_order"), F.col("reject_reason"))
     return joined.withColumn("status", status).withColumn("reason", reason).drop(
-        "stored", "inserted_by", "reject_reason", "ok"
+        "stored", "inserted_by", "reject_reason"
     )
 
 
@@ -180,7 +184,7 @@ def classify_weekly_lines(
     else:
         distinct_weeks = keyed.select("collection_week").distinct()
         stored_keys = stored_weekly.join(F.broadcast(distinct_weeks), "collection_week", "left_semi").select(*keys)
-    history = _key_history(keyed.withColumn("ok", ~F.col("bad_measure")), keys, "ok", stored_keys, taken)
+    history = _key_history(keyed.where(~F.col("bad_measure")), keys, stored_keys, taken)
     joined = lines.join(history, keys, "left")
     key_reason = F.when(F.col("hospital_pk").isNull(), F.lit(MISSING_KEY)).when(
         F.col("collection_week").isNull(), F.lit(BAD_WEEK)
