@@ -7,8 +7,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from wardline.llm import language, packing, quality_classifier, toxicity
 from wardline.llm.samples import in_fold
@@ -118,3 +120,17 @@ def test_packing_is_whole_and_tight(spark):
             end += r.length
         assert end <= 2048
     assert len(sequences) <= 1.1 * total / 2048 + 1
+
+
+def test_pipeline_hands_over_long_texts_in_small_batches(spark):
+    def batch_bytes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    before = spark.conf.get(corpus_pipeline.BATCH_BYTES)
+    try:
+        corpus_pipeline.drop_near_duplicates(spark, documents(spark, ODD_TEXTS), "")
+        texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("word "), 20_000).alias("text"))
+        assert texts.mapInArrow(batch_bytes, "size long").agg(F.max("size")).first()[0] < 8 << 20
+    finally:
+        spark.conf.set(corpus_pipeline.BATCH_BYTES, before)

@@ -42,8 +42,11 @@ def _with_tokens(rows: DataFrame, *kept: Column | str) -> DataFrame:
 
 
 def positional_index(docs: DataFrame) -> DataFrame:
-    """The stored index of all words of `docs` (doc_id, text), each file sorted by word.
+    """The stored index of all words of `docs` (doc_id, text).
 
+    Postings are written as the texts are read. Sorting them would hold all
+    words of a task's texts in memory, and every search reads the whole index.
+    Zstandard finds the repeated hashes that Snappy leaves.
     Columns doc_key, token, next (null after the last word) and position. One
     more row per document has no token; it holds doc_id, and as position the
     number of words.
@@ -60,7 +63,7 @@ def positional_index(docs: DataFrame) -> DataFrame:
         F.when(first, F.col("n_words")).otherwise(F.col("at") - 1).alias("position"),
         F.when(first, F.col("doc_id")).alias("doc_id"),
     )
-    return write_once(postings.sortWithinPartitions("token"), "postings")
+    return write_once(postings, "postings", compression="zstd")
 
 
 def indexed_documents(index: DataFrame) -> DataFrame:
@@ -176,4 +179,5 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that share no window with the benchmark, all columns unchanged."""
     bad = benchmark_hits(docs, benchmark).where("n_hit > 0").select(F.col("doc_key").alias("_bad_key"))
-    return docs.join(bad, document_key() == F.col("_bad_key"), "left_anti")
+    # Once stored, the size of the keys is known, so that texts are not moved while the keys are few.
+    return docs.join(write_once(bad, "contaminated"), document_key() == F.col("_bad_key"), "left_anti")

@@ -27,7 +27,7 @@ SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
 # Partitions whose open bins meet in one partition of the next level.
 FAN_IN = 8
-# Distinct words whose ids a worker process remembers, at about 200 bytes each.
+# Distinct words whose ids a task remembers, at about 200 bytes each.
 REMEMBERED_WORDS = 400_000
 # Texts encoded together; each of their distinct words is looked up once.
 TEXTS_AT_ONCE = 1_000
@@ -50,17 +50,22 @@ _BIN_SCHEMA = (
 
 
 @lru_cache(maxsize=1)
+def _tokenizer(tokenizer_json: str):
+    """The tokenizer, kept for all tasks of a worker process."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_str(tokenizer_json)
+
+
 def word_encoder(tokenizer_json: str) -> Callable[[list[bytes]], list[bytes]]:
     """A function from UTF-8 texts to their ids as little-endian unsigned 32-bit bytes, END_OF_TEXT last.
 
     For tokenizers that ignore case and never join text across blanks or
     between a letter and a sign after it. A text's ids are then those of its
-    words and of the signs that follow them, so each is encoded once. Kept for
-    all tasks of a worker process.
+    words and of the signs that follow them, so each is encoded once. The words
+    are forgotten with the function, so idle worker processes do not hold them.
     """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer = _tokenizer(tokenizer_json)
     known: dict[bytes, bytes] = {b"": b""}
     end = struct.pack("<I", END_OF_TEXT)
     vocabulary = tokenizer.get_vocab()

@@ -11,12 +11,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def write_once(rows: DataFrame, purpose: str) -> DataFrame:
+def write_once(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Rows written as Parquet to the session's shared checkpoint folder, and read back.
 
     Later steps read the files, so nothing before them is computed twice and a
-    lost executor loses none of it.
+    lost executor loses none of it. `options` are those of the Parquet writer.
     """
     folder = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
